@@ -43,20 +43,30 @@ def missing_columns(df: DataFrame, model: LinearModel) -> list[str]:
 
 
 def wide_predictions(df: DataFrame, model: LinearModel, horizons=HORIZONS, null_reason: str = "null_input") -> DataFrame:
-    """Adds ``_pred_<h>`` and ``_reason_<h>`` columns for each horizon."""
+    """Adds ``_ok`` (all inputs usable) and ``_pred_<h>`` / ``_reason_<h>`` for each horizon.
+
+    The input check is one conjunction computed once and only ever used
+    positively: negating a wide conjunction makes the optimiser push the
+    negation down one level per pass.
+    """
     missing = missing_columns(df, model)
-    cols = {}
-    for h in horizons:
-        if missing:
+    if missing:
+        cols = {"_ok": F.lit(False)}
+        for h in horizons:
             cols[f"_pred_{h}"] = F.lit(None).cast("double")
             cols[f"_reason_{h}"] = F.lit("missing_column")
-            continue
-        raw = linear_expr(model.intercepts.get(h), model.coefficients.get(h, []))
-        ok_in = inputs_usable(model_inputs(model))
-        ok_out = F.coalesce(is_finite(raw), F.lit(False))
-        cols[f"_pred_{h}"] = F.when(ok_in & ok_out, raw)
-        cols[f"_reason_{h}"] = F.when(~ok_in, F.lit(null_reason)).when(~ok_out, F.lit("non_finite_output"))
-    return df.withColumns(cols)
+        return df.withColumns(cols)
+    out = df.withColumn("_ok", inputs_usable(model_inputs(model)))
+    raws = {h: linear_expr(model.intercepts.get(h), model.coefficients.get(h, [])) for h in horizons}
+    out = out.withColumns({f"_raw_{h}": F.when(F.col("_ok"), raws[h]) for h in horizons})
+    cols = {}
+    for h in horizons:
+        raw = F.col(f"_raw_{h}")
+        finite = F.coalesce(is_finite(raw), F.lit(False))
+        cols[f"_pred_{h}"] = F.when(finite, raw)
+        cols[f"_reason_{h}"] = F.when(F.col("_ok"), F.when(finite, F.lit(None)).otherwise(F.lit("non_finite_output"))).otherwise(
+            F.lit(null_reason))
+    return out.withColumns(cols).drop(*[f"_raw_{h}" for h in horizons])
 
 
 def score_horizons(features: DataFrame, model: LinearModel, horizons=HORIZONS, key: str = KEY, ts: str = TS) -> DataFrame:

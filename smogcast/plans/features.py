@@ -18,8 +18,10 @@ handful of sorts no matter how many features it computes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,16 +159,26 @@ class FeatureBuild:
     precipitation_dropped: bool
 
 
-def build_feature_table(inp: Inputs, now: str, drop_precipitation: bool | None = None) -> FeatureBuild:
-    """T and its intermediate stages.  ``drop_precipitation=None`` decides from the data."""
-    merged = merged_table(inp)
+def build_feature_table(inp: Inputs, now: str, drop_precipitation: bool | None = None,
+                        materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> FeatureBuild:
+    """T and its intermediate stages.  ``drop_precipitation=None`` decides from the data.
+
+    ``materialize(df, name)`` stores a stage and returns it read back; jobs
+    pass a writer to the shared checkpoint folder so M, G and T are each
+    computed once and later plans start from a scan.  Without it the
+    stages stay lazy (and G is persisted, since three consumers read it).
+    """
+    if materialize is None:
+        def materialize(df: DataFrame, name: str) -> DataFrame:
+            return df.persist(StorageLevel.MEMORY_AND_DISK) if name != "merged" else df
+    merged = materialize(merged_table(inp), "merged")
     report = input_quality_gate(merged)
-    filled = filled_table(merged, report)
+    filled = materialize(filled_table(merged, report), "filled")
     injection = forecast_injection(filled, inp.forecasts, now)
     derived = _apply_injection(derived_features(filled, inp.stations), injection)
     dropped = precipitation_dropped(filled) if drop_precipitation is None else drop_precipitation
     feats = feature_columns(with_precipitation=not dropped)
-    table = derived.select(KEY, TS, *feats, *TARGETS).dropna(subset=feats)
+    table = materialize(derived.select(KEY, TS, *feats, *TARGETS).dropna(subset=feats), "features")
     return FeatureBuild(merged, report, filled, injection, table, feats, dropped)
 
 

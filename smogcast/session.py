@@ -59,3 +59,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder.
+
+    The base is ``spark.checkpoint.dir`` from the session; only when the
+    session names none (local runs and tests) is a new temporary folder
+    created and registered as that setting.
+    """
+    import tempfile
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="smogcast-"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
