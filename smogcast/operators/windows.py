@@ -90,7 +90,16 @@ def target_exprs(w: Window, windows=TARGET_WINDOWS, col: str = "pm2_5") -> dict[
 
 # --- exponentially weighted mean -------------------------------------------------
 
-EWM_BLOCK = 2048
+EWM_MAX_BLOCK = 4096
+
+
+def ewm_block(spans) -> int:
+    """Largest power-of-two block (≤ 4096) for which r^(−block) stays finite for every span."""
+    limit = min(math.floor(300 * math.log(10) / -math.log(ewm_decay(s))) for s in spans)
+    block = 1
+    while block * 2 <= min(limit, EWM_MAX_BLOCK):
+        block *= 2
+    return block
 
 
 def ewm_decay(span: int) -> float:
@@ -98,7 +107,7 @@ def ewm_decay(span: int) -> float:
 
 
 def add_ewm(df: DataFrame, col: str = "pm2_5", spans=EWM_SPANS, key: str = KEY, ts: str = TS,
-            block: int = EWM_BLOCK, name: str = "{col}_ewm_mean_{span}h") -> DataFrame:
+            block: int | None = None, name: str = "{col}_ewm_mean_{span}h") -> DataFrame:
     """y₀ = x₀ and y = (1−a)·y_prev + a·x with a = 2/(span+1), per series in time order.
 
     The recursion is solved in closed form with running sums, block by block:
@@ -111,6 +120,7 @@ def add_ewm(df: DataFrame, col: str = "pm2_5", spans=EWM_SPANS, key: str = KEY,
     no Python and no per-row frame lists.  Expects null-free input per series
     (as after gap filling); an all-null series gives nulls.
     """
+    block = block or ewm_block(spans)
     w = Window.partitionBy(key).orderBy(ts)
     idx = F.row_number().over(w) - 1
     out = df.withColumn("_ewm_idx", idx)
@@ -118,7 +128,7 @@ def add_ewm(df: DataFrame, col: str = "pm2_5", spans=EWM_SPANS, key: str = KEY,
     bw = Window.partitionBy(key, "_ewm_blk").orderBy(ts).rowsBetween(UNB, 0)
     for span in spans:
         r = ewm_decay(span)
-        if r ** (-(block - 1)) > 1e300 or r ** block > 1e-40:
+        if r ** (-(block - 1)) > 1e300 or r ** block > 1e-17:
             raise ValueError(f"block {block} does not suit span {span}")
         a = 1.0 - r
         weight = F.when(F.col("_ewm_idx") == 0, F.lit(1.0)).otherwise(F.lit(a))

@@ -485,3 +485,108 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
     cols = ["section", KEY, "item", "metric", "value", "text"]
     return mv.select(*cols).unionByName(dn.select(*cols)).unionByName(dc.select(*cols)).unionByName(
         tr.select(*cols)).unionByName(cm.select(*cols))
+
+
+# --- tree ensembles, training and registration ----------------------------------------
+
+def _training(spark: SparkSession, root: str):
+    from smogcast.ml.training import training_data
+
+    b = _build(spark, root)
+    return training_data(b.table, b.feature_columns)
+
+
+def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of the three boosting settings per horizon label, fitted on the chronological training rows."""
+    from smogcast.ml.training import boosted_grid_report
+
+    return boosted_grid_report(_training(spark, root))
+
+
+def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Test error and top importances of a 50-tree, depth-20 forest (all features per split) per label."""
+    from smogcast.ml.training import forest_report
+
+    return forest_report(_training(spark, root))
+
+
+def voting_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row predictions of the boosted + forest vote per label."""
+    from smogcast.ml.training import voting_predictions
+
+    return voting_predictions(_training(spark, root))
+
+
+def tune_on_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Per label: the setting with the lowest validation RMSE, refitted on all training rows, predicting test rows."""
+    from smogcast.ml.training import tune_all, tuned_predictions
+
+    data = _training(spark, root)
+    return tuned_predictions(data, tune_all(data))
+
+
+def train_horizon_models(spark: SparkSession, root: str) -> DataFrame:
+    """Tuned model per label with test RMSE, MAE and R², and their plain mean."""
+    from smogcast.ml.training import horizon_metrics, tune_all
+
+    return horizon_metrics(spark, tune_all(_training(spark, root)))
+
+
+def save_model_run(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None,
+                   registry_path: str | None = None) -> DataFrame:
+    """Train the horizon models, save them with features, labels, metrics, settings and time, and register the run."""
+    from smogcast.ml.training import save_run, tune_all
+
+    data = _training(spark, root)
+    results = tune_all(data)
+    base = run_dir or scratch_dir(spark, "model_runs")
+    return save_run(spark, results, data.features, f"{base}/artifacts", registry_path or f"{base}/registry", now)
+
+
+def train_and_register(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None) -> DataFrame:
+    """Train, evaluate on the holdout, register the run and rank it among the registered runs.
+
+    Returns the registry rows of the new run with its overall-RMSE rank among
+    the landed runs plus this one.
+    """
+    base = run_dir or scratch_dir(spark, "train_and_register")
+    registry_path = f"{base}/registry"
+    _src(spark, root).model_runs.write.mode("overwrite").parquet(registry_path)
+    saved = save_model_run(spark, root, now, run_dir=base, registry_path=registry_path)
+    from smogcast.schemas import MODEL_RUNS
+
+    ranked = rank_runs(spark.read.schema(MODEL_RUNS).parquet(registry_path))
+    return saved.join(ranked.select("run_id", "overall_test_rmse", "rank"), "run_id", "left")
+
+
+def fit_mlp_per_series(spark: SparkSession, root: str) -> DataFrame:
+    """A 128-64 ReLU three-output network per location on its chronological training rows."""
+    from smogcast.ml.mlp import fit_per_series
+
+    b = _build(spark, root)
+    return fit_per_series(chrono(b.table), b.feature_columns)
+
+
+def explain_local_surrogate(spark: SparkSession, root: str, max_features: int = 10) -> DataFrame:
+    """Top features by absolute surrogate weight explaining each location's latest +24 h forecast."""
+    from smogcast.ml.explain import explain_local_surrogate as explain
+
+    return explain(_features(spark, root), _linear_model(spark, root), horizon=24, top=max_features)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def stream_air_payload_upsert(spark: SparkSession, root: str, payload_dir: str | None = None,
+                              base: str | None = None) -> DataFrame:
+    """Run the payload upsert stream to completion over the landed payload files; return the history table."""
+    from smogcast.catalog import table_path
+    from smogcast.streaming import air_payload_upsert as stream
+
+    s = _src(spark, root)
+    base = base or scratch_dir(spark, "air_history_stream")
+    table = f"{base}/history"
+    stream.initialise_history(s.air_hourly, s.stations, table)
+    q = stream.start_upsert_stream(spark, payload_dir or table_path(root, "air_payloads"), s.stations, table,
+                                   f"{base}/quarantine", f"{base}/staging", f"{base}/checkpoint")
+    q.awaitTermination()
+    return stream.read_history(spark, table)

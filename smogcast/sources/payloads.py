@@ -62,8 +62,13 @@ def snapshot_reason(v: Column) -> Column:
 
 
 def distinct_records(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per record id; rows sharing an id are identical deliveries."""
-    return df.dropDuplicates([id_col])
+    """One row per record id.
+
+    Rows sharing an id are identical deliveries, so a whole-row ``distinct``
+    is the same as keeping one per id — and it plans as a hash aggregate
+    with map-side reduction instead of sorting the bodies.
+    """
+    return df.distinct()
 
 
 def parsed_hourly(payloads: DataFrame, keys: list[str], id_col: str = "payload_id") -> DataFrame:
@@ -121,20 +126,18 @@ def flatten_hourly(parsed: DataFrame, keys: dict[str, str], carry: list[str]) ->
 
     ``keys`` maps payload array names to output columns; ``time`` becomes the
     wall-clock ``timestamp`` (TIMESTAMP_NTZ, null if unparseable) and
-    ``position`` is the index from 0.
+    ``position`` is the index from 0.  The arrays are zipped and exploded
+    once, so each output row carries only its own elements.
     """
     accepted = parsed.where(F.col("reason").isNull())
-    arrays = {k: _array(F.col("v"), k) for k in ["time", *keys]}
-    exploded = accepted.select(
-        *carry,
-        F.posexplode(arrays["time"]).alias("position", "_time"),
-        *[arrays[k].alias(f"_a_{k}") for k in keys],
-    )
+    names = ["time", *keys]
+    zipped = F.arrays_zip(*[_array(F.col("v"), k).alias(f"a{i}") for i, k in enumerate(names)])
+    exploded = accepted.select(*carry, F.posexplode(zipped).alias("position", "_e"))
     return exploded.select(
         *carry,
         F.col("position").cast("int").alias("position"),
-        parse_local_time(F.try_variant_get("_time", "$", "string"), PAYLOAD_TIME_LAYOUTS, strip=False).alias("timestamp"),
-        *[numeric_element(F.get(F.col(f"_a_{k}"), F.col("position"))).alias(out) for k, out in keys.items()],
+        parse_local_time(F.try_variant_get(F.col("_e.a0"), "$", "string"), PAYLOAD_TIME_LAYOUTS, strip=False).alias("timestamp"),
+        *[numeric_element(F.col(f"_e.a{i + 1}")).alias(out) for i, out in enumerate(keys.values())],
     )
 
 
