@@ -21,8 +21,11 @@ from __future__ import annotations
 
 import math
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ from smogcast.constants import KEY, SEED, TS
 from smogcast.ml.registry import LinearModel
 from smogcast.plans.forecast import complete_rows
 
+# Grouped functions of this module run in Python workers; ship them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SAMPLES = 5000
 TOP_FEATURES = 10
 MIN_FEATURES, MAX_FEATURES = 3, 25

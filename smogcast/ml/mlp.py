@@ -13,13 +13,20 @@ from __future__ import annotations
 
 import hashlib
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.constants import KEY, SEED, TARGETS, TS
 
+# Grouped functions of this module run in Python workers; ship them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HIDDEN = (128, 64)
 EPOCHS = 25
 BATCH = 256
