@@ -94,3 +94,32 @@ def select_best_model(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     # The registry holds one row per run, so a global ordering is small.
     w = Window.orderBy(F.col("overall_test_rmse").asc(), F.col("_created").asc(), F.col("run_id").asc())
     return cand.select("run_id", "model_name", "version", "overall_test_rmse", F.row_number().over(w).alias("rank"))
+
+
+# Reference SQL (DuckDB) for the chosen run per model name.
+RESOLVED_RUN_SQL = """
+WITH runs AS (
+    SELECT model_name, version, run_id, max(created_at) AS created,
+           count(*) AS n, count(artifact_path) AS paths, count(DISTINCT feature_columns) AS sets,
+           list_sort(list(DISTINCT horizon_h)) AS hs
+    FROM model_runs GROUP BY model_name, version, run_id
+), chosen AS (
+    SELECT model_name, version, run_id FROM runs
+    WHERE hs = [24, 48, 72] AND n = 3 AND paths = 3 AND sets = 1
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY version DESC, created DESC, run_id DESC) = 1
+)
+SELECT m.model_name, m.horizon_h, m.run_id, m.version, m.artifact_id, m.artifact_path, len(m.feature_columns) AS feature_count
+FROM model_runs m JOIN chosen c USING (model_name, version, run_id)
+"""
+
+# Reference SQL (DuckDB) ranking runs by mean test RMSE.
+RANKED_RUNS_SQL = """
+WITH per AS (
+    SELECT run_id, any_value(model_name) AS model_name, any_value(version) AS version, min(created_at) AS created,
+           list_sort(list(DISTINCT horizon_h)) AS hs, count(*) AS n, count(test_rmse) AS k, avg(test_rmse) AS overall_test_rmse
+    FROM model_runs GROUP BY run_id
+)
+SELECT run_id, model_name, version, overall_test_rmse,
+       CAST(row_number() OVER (ORDER BY overall_test_rmse, created, run_id) AS INTEGER) AS rank
+FROM per WHERE hs = [24, 48, 72] AND n = 3 AND k = 3
+"""

@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogcast.constants import KEY, POLLUTANTS, TS
+from smogcast.constants import AQI_BANDS, KEY, POLLUTANTS, TS
 from smogcast.functions.aqi import aqi_category, aqi_colour, alert_level, pm25_to_aqi, unsafe_alert
 from smogcast.functions.timeparse import utc_to_local
 
@@ -180,3 +180,91 @@ def day1_alert_level(history: DataFrame, stations: DataFrame, key: str = KEY, ts
     aqi = pm25_to_aqi(F.col("daily_pm2_5"))
     return agg.select(key, "local_date", "daily_pm2_5", aqi.alias("aqi"), alert_level(aqi).alias("alert_level"),
                       unsafe_alert(aqi).alias("unsafe_alert"))
+
+
+# --- reference SQL (DuckDB) over the clean history CTE -------------------------------
+
+def _aqi_sql_expr() -> str:
+    """DuckDB CASE for PM2.5 → AQI built from the same band table, every constant a DOUBLE."""
+    c = "least(greatest({c}, CAST(0.0 AS DOUBLE)), CAST(500.4 AS DOUBLE))"
+    parts = []
+    for i, (c_lo, c_hi, i_lo, i_hi) in enumerate(AQI_BANDS):
+        parts.append(f"WHEN {c} <= CAST({c_hi!r} AS DOUBLE) THEN (CAST({float(i_hi - i_lo)!r} AS DOUBLE) / "
+                     f"(CAST({c_hi!r} AS DOUBLE) - CAST({c_lo!r} AS DOUBLE))) * ({c} - CAST({c_lo!r} AS DOUBLE)) "
+                     f"+ CAST({float(i_lo)!r} AS DOUBLE)")
+        if i + 1 < len(AQI_BANDS):
+            parts.append(f"WHEN {c} < CAST({AQI_BANDS[i + 1][0]!r} AS DOUBLE) THEN CAST({float(i_hi)!r} AS DOUBLE)")
+    body = " ".join(parts)
+    return ("CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL ELSE CAST(round_even(CASE " + body
+            + " ELSE CAST(500.0 AS DOUBLE) END, 0) AS INTEGER) END")
+
+
+AQI_SQL_EXPR = _aqi_sql_expr()
+
+CATEGORY_SQL_EXPR = """CASE WHEN {a} IS NULL THEN NULL WHEN {a} <= 50 THEN 'Good' WHEN {a} <= 100 THEN 'Moderate'
+    WHEN {a} <= 150 THEN 'Unhealthy (Sensitive)' WHEN {a} <= 200 THEN 'Unhealthy' WHEN {a} <= 300 THEN 'Very Unhealthy'
+    ELSE 'Hazardous' END"""
+
+HOURLY_AQI_SQL = "SELECT series_id, timestamp, pm2_5, " + AQI_SQL_EXPR.format(c="pm2_5") + " AS aqi FROM clean_history"
+
+HOURLY_AQI_CATEGORY_SQL = ("SELECT series_id, timestamp, aqi, " + CATEGORY_SQL_EXPR.format(a="aqi") + " AS category, "
+                           "CASE WHEN aqi IS NULL THEN NULL WHEN aqi <= 50 THEN '#2e7d32' WHEN aqi <= 100 THEN '#ef6c00' "
+                           "WHEN aqi <= 150 THEN '#f9a825' WHEN aqi <= 200 THEN '#d32f2f' WHEN aqi <= 300 THEN '#6a1b9a' "
+                           "ELSE '#4e342e' END AS colour FROM (" + HOURLY_AQI_SQL + ")")
+
+CATEGORY_HOURS_SQL = ("SELECT series_id, CAST(date_trunc('month', timestamp) AS DATE) AS month, category, count(*) AS hours "
+                      "FROM (" + HOURLY_AQI_CATEGORY_SQL + ") WHERE category IS NOT NULL GROUP BY ALL")
+
+DAILY_TREND_SQL = """
+SELECT series_id, date_trunc('day', timestamp) AS bucket_start, measure, count(value) AS n, avg(value) AS value
+FROM (SELECT series_id, timestamp, 'pm2_5' AS measure, pm2_5 AS value FROM clean_history
+      UNION ALL SELECT series_id, timestamp, 'pm10', pm10 FROM clean_history
+      UNION ALL SELECT series_id, timestamp, 'aqi', CAST(""" + AQI_SQL_EXPR.format(c="pm2_5") + """ AS DOUBLE) FROM clean_history)
+GROUP BY ALL HAVING count(value) > 0
+"""
+
+CITY_DAILY_AQI_SQL = """
+SELECT city, date, stations, hours, mean_pm2_5, aqi, """ + CATEGORY_SQL_EXPR.format(a="aqi") + """ AS category
+FROM (SELECT city, date, stations, hours, mean_pm2_5, """ + AQI_SQL_EXPR.format(c="mean_pm2_5") + """ AS aqi
+      FROM (SELECT s.city, CAST(h.timestamp AS DATE) AS date, count(DISTINCT CASE WHEN h.pm2_5 IS NOT NULL THEN h.series_id END) AS stations,
+                   count(h.pm2_5) AS hours, avg(h.pm2_5) AS mean_pm2_5
+            FROM clean_history h JOIN stations s ON h.series_id = s.series_id GROUP BY ALL) WHERE hours > 0)
+"""
+
+DAY1_ALERT_SQL = """
+SELECT series_id, local_date, daily_pm2_5, aqi,
+       CASE WHEN aqi >= 150 THEN 'alert' WHEN aqi >= 100 THEN 'caution' ELSE 'safe' END AS alert_level, aqi >= 150 AS unsafe_alert
+FROM (SELECT series_id, local_date, daily_pm2_5, """ + AQI_SQL_EXPR.format(c="daily_pm2_5") + """ AS aqi
+      FROM (SELECT h.series_id, CAST(h.timestamp + to_minutes(s.utc_offset_min) AS DATE) AS local_date, avg(h.pm2_5) AS daily_pm2_5
+            FROM clean_history h JOIN stations s ON h.series_id = s.series_id GROUP BY ALL) WHERE daily_pm2_5 IS NOT NULL)
+"""
+
+_POLLUTANT_UNION = " UNION ALL ".join(
+    f"SELECT series_id, timestamp, '{c}' AS column_name, {c} AS value FROM clean_history" for c in POLLUTANTS)
+
+MISSING_VALUE_PROFILE_SQL = f"""
+SELECT series_id, column_name, count(*) AS rows, count(*) - count(value) AS nulls_before,
+       CASE WHEN count(value) = 0 THEN count(*) ELSE 0 END AS nulls_after
+FROM ({_POLLUTANT_UNION}) GROUP BY ALL
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+SELECT series_id, column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM ({_POLLUTANT_UNION}) GROUP BY ALL
+"""
+
+CORRELATION_SQL = "SELECT series_id, column_a, column_b, pairs, r FROM (" + " UNION ALL ".join(
+    f"""SELECT series_id, '{a}' AS column_a, '{b}' AS column_b,
+        count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS pairs,
+        CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2
+              AND var_samp({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+             THEN {'1.0' if a == b else f'covar_samp({a}, {b}) / sqrt(var_samp({a}) FILTER (WHERE {b} IS NOT NULL) * var_samp({b}) FILTER (WHERE {a} IS NOT NULL))'}
+        END AS r FROM clean_history GROUP BY series_id"""
+    for a in POLLUTANTS for b in POLLUTANTS) + ")"
+
+IMPUTE_MEDIAN_SQL = "SELECT h.series_id, h.timestamp, " + ", ".join(
+    f"coalesce(h.{c}, m.{c}) AS {c}" for c in POLLUTANTS) + " FROM clean_history h JOIN (SELECT series_id, " + ", ".join(
+    f"median({c}) AS {c}" for c in POLLUTANTS) + " FROM clean_history GROUP BY series_id) m ON h.series_id = m.series_id"
+
+LATEST_ROW_SQL = "SELECT * FROM clean_history QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY timestamp DESC) = 1"

@@ -106,3 +106,56 @@ def ingest_air_payloads(air_payloads: DataFrame, air_hourly: DataFrame, stations
     """History with accepted payload hours upserted over the export rows."""
     out = resolve(_export_rows(air_hourly, stations).unionByName(_payload_rows(air_payloads, stations)))
     return out if keep_meta else out.drop(*META)
+
+
+# Reference SQL (DuckDB) for the clean history H, over the landed tables as views.
+# It is a CTE named clean_history that other reference queries build on.
+CLEAN_HISTORY_CTE = r"""
+WITH parsed AS (
+    SELECT a.series_id, a.loaded_at, s.utc_offset_min,
+           CASE WHEN isfinite(a.pm10) THEN a.pm10 END AS pm10,
+           CASE WHEN isfinite(a.pm2_5) THEN a.pm2_5 END AS pm2_5,
+           CASE WHEN isfinite(a.carbon_monoxide) THEN a.carbon_monoxide END AS carbon_monoxide,
+           CASE WHEN isfinite(a.nitrogen_dioxide) THEN a.nitrogen_dioxide END AS nitrogen_dioxide,
+           CASE WHEN isfinite(a.sulphur_dioxide) THEN a.sulphur_dioxide END AS sulphur_dioxide,
+           CASE WHEN isfinite(a.ozone) THEN a.ozone END AS ozone,
+           regexp_replace(a.timestamp, '^\s+|\s+$', '', 'g') AS t
+    FROM air_hourly a JOIN stations s ON a.series_id = s.series_id
+), timed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%dT%H:%M')
+                WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+                WHEN regexp_full_match(t, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}') THEN try_strptime(t, '%Y/%m/%d %H:%M')
+           END AS local_time
+    FROM parsed
+), ranked AS (
+    SELECT series_id, local_time - to_minutes(utc_offset_min) AS timestamp,
+           pm10, pm2_5, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone,
+           row_number() OVER (PARTITION BY series_id, local_time - to_minutes(utc_offset_min)
+                              ORDER BY loaded_at DESC, pm10 DESC NULLS LAST, pm2_5 DESC NULLS LAST,
+                                       carbon_monoxide DESC NULLS LAST, nitrogen_dioxide DESC NULLS LAST,
+                                       sulphur_dioxide DESC NULLS LAST, ozone DESC NULLS LAST) AS rn
+    FROM timed WHERE local_time IS NOT NULL
+), clean_history AS (
+    SELECT series_id, timestamp, pm10, pm2_5, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone
+    FROM ranked WHERE rn = 1
+)
+"""
+
+CLEAN_HISTORY_SQL = CLEAN_HISTORY_CTE + "SELECT * FROM clean_history"
+
+# Reference SQL (DuckDB): how each distinct timestamp text parses.
+TIMESTAMP_AUDIT_SQL = r"""
+WITH texts AS (
+    SELECT timestamp AS timestamp_text, count(*) AS rows,
+           regexp_replace(timestamp, '^\s+|\s+$', '', 'g') AS t
+    FROM air_hourly GROUP BY timestamp
+)
+SELECT timestamp_text,
+       CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%dT%H:%M')
+            WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(t, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}') THEN try_strptime(t, '%Y/%m/%d %H:%M')
+       END AS local_time,
+       rows
+FROM texts
+"""
