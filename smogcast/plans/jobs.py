@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.catalog import Sources
-from smogcast.constants import (ENSEMBLE_MODEL, HORIZONS, KEY, LINEAR_MODEL, MEASURES, POLLUTANTS, TARGETS, TS,
-                                WEATHER, target_name)
+from smogcast.constants import ENSEMBLE_MODEL, HORIZONS, KEY, LINEAR_MODEL, TARGETS, TS
 from smogcast.functions.calendar import calendar_parts, cyclical_parts
-from smogcast.functions.aqi import aqi_category as aqi_category_expr
 from smogcast.ml import linear
 from smogcast.ml.registry import load_importances, load_linear_model, resolve_model_run as resolve_runs
 from smogcast.ml.registry import select_best_model as rank_runs
@@ -489,11 +487,34 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tree ensembles, training and registration ----------------------------------------
 
+def _inputs_fingerprint(spark: SparkSession, root: str) -> str:
+    """Identity of a dataset folder's landed tables: path, sizes and modification times."""
+    import hashlib
+
+    from smogcast.catalog import table_path
+    from smogcast.schemas import SOURCES
+    from smogcast.sources.sinks import _fs
+
+    parts = [root.rstrip("/"), DEFAULT_NOW]
+    for name in sorted(SOURCES):
+        fs, p = _fs(spark, table_path(root, name))
+        if fs.exists(p):
+            st = fs.getContentSummary(p)
+            parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
 def _training(spark: SparkSession, root: str):
+    """Split, assembled and cached training rows, with a model store shared by every training job on these inputs."""
+    from smogcast.ml.trees import ModelStore
     from smogcast.ml.training import training_data
+    from smogcast.session import checkpoint_dir
+    import tempfile
 
     b = _build(spark, root)
-    return training_data(b.table, b.feature_columns)
+    base = checkpoint_dir(spark, spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="smogcast-"))
+    store = ModelStore(spark, f"{base.rstrip('/')}/smogcast-models/{_inputs_fingerprint(spark, root)}")
+    return training_data(b.table, b.feature_columns, store)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
