@@ -30,7 +30,12 @@ REQUIRED_KEYS = {
 
 
 def _is_object(v: Column, path: str = "$") -> Column:
-    return F.try_variant_get(v, path, "map<string,variant>").isNotNull()
+    """True when the value at ``path`` is a JSON object.
+
+    Casting to a one-field struct succeeds exactly for objects and, unlike a
+    map cast, does not copy the object's members.
+    """
+    return F.try_variant_get(v, path, "struct<_probe:variant>").isNotNull()
 
 
 def _array(v: Column, key: str) -> Column:
