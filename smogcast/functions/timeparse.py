@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted layouts of history time texts, as regular expressions with
-# groups year, month, day, hour, minute[, second]:
+# The accepted layouts of history time texts: (exact shape, Spark datetime pattern) for
 #   yyyy-MM-dd'T'HH:mm, yyyy-MM-dd HH:mm:ss, yyyy/MM/dd HH:mm
 HISTORY_TIME_LAYOUTS = [
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$",
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-    r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})$",
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$", "yyyy/MM/dd HH:mm"),
 ]
 
 # The layout of payload time arrays: yyyy-MM-dd'T'HH:mm.
@@ -27,19 +26,16 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def _from_layout(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 6)]
-    seconds = F.regexp_extract(text, pattern, 6).cast("int") if pattern.count("(") == 6 else F.lit(0)
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], seconds),
-    )
+def parse_local_time(text: Column, layouts=HISTORY_TIME_LAYOUTS, strip: bool = True) -> Column:
+    """Wall-clock TIMESTAMP_NTZ of a text in exactly one of ``layouts``; null if none fits or the date is impossible.
 
-
-def parse_local_time(text: Column, layouts: list[str] = HISTORY_TIME_LAYOUTS, strip: bool = True) -> Column:
-    """Wall-clock TIMESTAMP_NTZ of a text in exactly one of ``layouts``; null if none fits or the date is impossible."""
+    The shape check makes the match exact (digit counts, no trailing text);
+    the strict parser rejects impossible dates.  Parsing yields the wall time
+    as an instant of the UTC session, which the cast keeps as wall time.
+    """
     t = strip_space(text) if strip else text
-    return F.coalesce(*[_from_layout(t, p) for p in layouts])
+    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(pattern))) for shape, pattern in layouts]).cast(
+        "timestamp_ntz")
 
 
 def local_to_utc(local_ntz: Column, offset_minutes: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.constants import POLLUTANTS, WEATHER_PAYLOAD_KEYS
+from smogcast.functions.numeric import is_finite
 from smogcast.functions.timeparse import PAYLOAD_TIME_LAYOUTS, parse_local_time
 
 AIR_KEYS = ["time"] + POLLUTANTS
@@ -126,36 +127,64 @@ def numeric_element(x: Column) -> Column:
     return F.to_json(x).try_cast("double")
 
 
-def flatten_hourly(parsed: DataFrame, keys: dict[str, str], carry: list[str]) -> DataFrame:
+def _typed_schema(names: list[str]) -> str:
+    return "hourly struct<" + ", ".join(["`time`: array<string>"] + [f"`{k}`: array<double>" for k in names]) + ">"
+
+
+def flatten_hourly(parsed: DataFrame, keys: dict[str, str], carry: list[str], exact: bool = False) -> DataFrame:
     """One row per array index of accepted payloads.
 
     ``keys`` maps payload array names to output columns; ``time`` becomes the
     wall-clock ``timestamp`` (TIMESTAMP_NTZ, null if unparseable) and
     ``position`` is the index from 0.  The arrays are zipped and exploded
     once, so each output row carries only its own elements.
+
+    Bodies are read with a typed JSON schema, which is several times faster
+    than walking the VARIANT.  A typed numeric array comes back null as a
+    whole when an element is not a number; those bodies (and only those)
+    take the exact element-by-element VARIANT path.  JSON numbers are never
+    NaN or infinite, so such values (parsed from quoted text) become null.
     """
     accepted = parsed.where(F.col("reason").isNull())
-    names = ["time", *keys]
-    zipped = F.arrays_zip(*[_array(F.col("v"), k).alias(f"a{i}") for i, k in enumerate(names)])
-    exploded = accepted.select(*carry, F.posexplode(zipped).alias("position", "_e"))
-    return exploded.select(
+    names = list(keys)
+    typed = accepted.withColumn("_j", F.from_json("body", _typed_schema(names)))
+    complete = F.lit(True)
+    for k in ["time", *names]:
+        complete = complete & F.col(f"_j.hourly.`{k}`").isNotNull()
+    typed = typed.withColumn("_fast", F.lit(False) if exact else complete)
+
+    fast = typed.where(F.col("_fast")).select(
+        *carry, F.posexplode(F.arrays_zip(*[F.col(f"_j.hourly.`{k}`").alias(f"a{i}") for i, k in enumerate(["time", *names])]))
+        .alias("position", "_e"))
+    fast = fast.select(
+        *carry,
+        F.col("position").cast("int").alias("position"),
+        parse_local_time(F.col("_e.a0"), PAYLOAD_TIME_LAYOUTS, strip=False).alias("timestamp"),
+        *[F.when(is_finite(F.col(f"_e.a{i + 1}")), F.col(f"_e.a{i + 1}")).alias(out) for i, out in enumerate(keys.values())],
+    )
+
+    exact = typed.where(~F.col("_fast")).select(
+        *carry, F.posexplode(F.arrays_zip(*[_array(F.col("v"), k).alias(f"a{i}") for i, k in enumerate(["time", *names])]))
+        .alias("position", "_e"))
+    exact = exact.select(
         *carry,
         F.col("position").cast("int").alias("position"),
         parse_local_time(F.try_variant_get(F.col("_e.a0"), "$", "string"), PAYLOAD_TIME_LAYOUTS, strip=False).alias("timestamp"),
         *[numeric_element(F.col(f"_e.a{i + 1}")).alias(out) for i, out in enumerate(keys.values())],
     )
+    return fast.unionByName(exact)
 
 
-def flatten_pollutant_payload(air_payloads: DataFrame) -> DataFrame:
+def flatten_pollutant_payload(air_payloads: DataFrame, exact: bool = False) -> DataFrame:
     parsed = parsed_hourly(air_payloads, AIR_KEYS)
-    return flatten_hourly(parsed, {p: p for p in POLLUTANTS}, ["payload_id", "series_id", "fetched_at"])
+    return flatten_hourly(parsed, {p: p for p in POLLUTANTS}, ["payload_id", "series_id", "fetched_at"], exact)
 
 
-def flatten_weather_payload(weather_payloads: DataFrame) -> DataFrame:
+def flatten_weather_payload(weather_payloads: DataFrame, exact: bool = False) -> DataFrame:
     parsed = parsed_hourly(weather_payloads, WEATHER_KEYS)
-    return flatten_hourly(parsed, WEATHER_PAYLOAD_KEYS, ["payload_id", "series_id", "fetched_at"])
+    return flatten_hourly(parsed, WEATHER_PAYLOAD_KEYS, ["payload_id", "series_id", "fetched_at"], exact)
 
 
-def flatten_forecast_payload(forecast_payloads: DataFrame) -> DataFrame:
+def flatten_forecast_payload(forecast_payloads: DataFrame, exact: bool = False) -> DataFrame:
     parsed = parsed_hourly(forecast_payloads, WEATHER_KEYS).withColumnRenamed("issued_at", "forecast_issued_at_utc")
-    return flatten_hourly(parsed, WEATHER_PAYLOAD_KEYS, ["payload_id", "series_id", "forecast_issued_at_utc"])
+    return flatten_hourly(parsed, WEATHER_PAYLOAD_KEYS, ["payload_id", "series_id", "forecast_issued_at_utc"], exact)

@@ -117,3 +117,17 @@ def test_upsert_is_order_independent(spark):
     one = history.upsert_rows(history.upsert_rows(rows, later), later)
     two = history.upsert_rows(later, rows)
     assert [r.pm10 for r in one.collect()] == [7.0] == [r.pm10 for r in two.collect()]
+
+
+def test_typed_fast_path_equals_exact_path(spark, data_dir):
+    import os
+
+    from smogcast.catalog import Sources
+
+    src = Sources(spark, os.path.join(data_dir, "odd"))
+    for fn, table in [(payloads.flatten_pollutant_payload, src.air_payloads),
+                      (payloads.flatten_weather_payload, src.weather_payloads),
+                      (payloads.flatten_forecast_payload, src.forecast_payloads)]:
+        fast, exact = fn(table), fn(table, exact=True)
+        assert fast.count() == exact.count()
+        assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
