@@ -26,21 +26,34 @@ def _get(path: str, t: str = "string"):
     return F.try_variant_get(F.col("v"), path, t)
 
 
+# Every field of a poll read as text: a JSON number keeps its exact text, so
+# casting it afterwards gives the same double as reading the number itself.
+SNAPSHOT_FIELDS = ("data struct<aqi: string, dominentpol: string, time: struct<s: string, tz: string, iso: string>, "
+                   "city: struct<name: string>, iaqi: struct<" + ", ".join(f"`{k}`: struct<v: string>" for k in SNAPSHOT_READINGS) + ">>")
+
+
 def parse_snapshot_payload(snapshot_log: DataFrame, stations: DataFrame) -> DataFrame:
-    """One typed row per accepted snapshot_id."""
+    """One typed row per accepted snapshot_id.
+
+    Acceptance is decided on the parsed VARIANT; the fields of accepted polls
+    are then read in one typed JSON pass, which is much cheaper than a path
+    lookup per field.
+    """
     accepted = parsed_snapshots(snapshot_log).where(F.col("reason").isNull())
-    with_city = accepted.join(stations.select(KEY, F.col("city").alias("_station_city")), KEY, "left")
+    fields = accepted.withColumn("_j", F.from_json("body", SNAPSHOT_FIELDS))
+    with_city = fields.join(stations.select(KEY, F.col("city").alias("_station_city")), KEY, "left")
+    d = "_j.data"
     return with_city.select(
         "snapshot_id",
         KEY,
         F.col("ingested_at").alias("ingested_at_utc"),
-        F.coalesce(_get("$.data.city.name"), F.col("_station_city")).alias("city"),
-        finite_or_null(_get("$.data.aqi").try_cast("double")).alias("aqi"),
-        _get("$.data.dominentpol").alias("dominant_pollutant"),
-        *[_get(f"$.data.iaqi.{k}.v", "double").alias(out) for k, out in SNAPSHOT_READINGS.items()],
-        _get("$.data.time.iso").try_cast("timestamp").alias("source_time_iso"),
-        _get("$.data.time.s").alias("source_time_s"),
-        _get("$.data.time.tz").alias("source_timezone"),
+        F.coalesce(F.col(f"{d}.city.name"), F.col("_station_city")).alias("city"),
+        finite_or_null(F.col(f"{d}.aqi").try_cast("double")).alias("aqi"),
+        F.col(f"{d}.dominentpol").alias("dominant_pollutant"),
+        *[F.col(f"{d}.iaqi.`{k}`.v").try_cast("double").alias(out) for k, out in SNAPSHOT_READINGS.items()],
+        F.col(f"{d}.time.iso").try_cast("timestamp").alias("source_time_iso"),
+        F.col(f"{d}.time.s").alias("source_time_s"),
+        F.col(f"{d}.time.tz").alias("source_timezone"),
     )
 
 
