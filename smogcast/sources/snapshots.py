@@ -94,9 +94,16 @@ def snapshot_verdicts(parsed: DataFrame, max_age_hours: float = SNAPSHOT_MAX_AGE
 
 def ingest_snapshots(snapshot_log: DataFrame, stations: DataFrame,
                      max_age_hours: float = SNAPSHOT_MAX_AGE_HOURS) -> DataFrame:
-    """S: accepted snapshots with their event time."""
-    v = snapshot_verdicts(parse_snapshot_payload(snapshot_log, stations), max_age_hours)
-    return v.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS, "event_time")
+    """S: accepted snapshots with their event time.
+
+    A poll is accepted only with a source time, so its series reports one and
+    its event time (as :func:`snapshot_event_time` chooses it) is that source
+    time; the per-series choice needs no second pass here.
+    """
+    parsed = parse_snapshot_payload(snapshot_log, stations)
+    lag = micros_between(F.col("ingested_at_utc"), F.col("source_time_iso"))
+    accepted = parsed.where(F.col("source_time_iso").isNotNull() & (lag <= F.lit(int(max_age_hours * HOUR_MICROS))))
+    return accepted.select(*SNAPSHOT_COLUMNS, F.col("source_time_iso").alias("event_time"))
 
 
 def snapshot_quarantine(snapshot_log: DataFrame, stations: DataFrame,
