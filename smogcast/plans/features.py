@@ -36,7 +36,7 @@ from smogcast.operators.windows import (add_ewm, diff_exprs, fill_exprs, lag_exp
                                         rolling_exprs, series_window, target_exprs)
 from smogcast.sources.history import ingest_air_history
 from smogcast.sources.snapshots import ingest_snapshots, snapshots_as_history
-from smogcast.sources.weather import ingest_weather_forecasts, ingest_weather_history
+from smogcast.sources.weather import ingest_weather_forecasts, ingest_weather_history, latest_issue_forecasts
 
 
 @dataclass
@@ -50,12 +50,16 @@ class Inputs:
     stations: DataFrame
 
 
-def canonical_inputs(src: Sources) -> Inputs:
+def canonical_inputs(src: Sources, now: str | None = None) -> Inputs:
+    """H, W, F, S and stations.  With ``now``, F holds only each series' latest issue at or before it —
+    all that the feature build reads — instead of the whole forecast history."""
     stations = src.stations
+    forecasts = (latest_issue_forecasts(src.forecast_payloads, stations, now) if now
+                 else ingest_weather_forecasts(src.forecast_payloads, stations))
     return Inputs(
         history=ingest_air_history(src.air_hourly, stations),
         weather=ingest_weather_history(src.weather_payloads, stations),
-        forecasts=ingest_weather_forecasts(src.forecast_payloads, stations),
+        forecasts=forecasts,
         snapshots=ingest_snapshots(src.snapshot_log, stations),
         stations=stations,
     )

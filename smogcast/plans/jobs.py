@@ -49,7 +49,7 @@ def _stage_writer(spark: SparkSession):
 
 
 def _build(spark: SparkSession, root: str, now: str = DEFAULT_NOW, src: Sources | None = None) -> fp.FeatureBuild:
-    return fp.build_feature_table(fp.canonical_inputs(src or _src(spark, root)), now, materialize=_stage_writer(spark))
+    return fp.build_feature_table(fp.canonical_inputs(src or _src(spark, root), now), now, materialize=_stage_writer(spark))
 
 
 def _features(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -241,7 +241,7 @@ def ewm_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inject_forecast(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    inp = fp.canonical_inputs(_src(spark, root))
+    inp = fp.canonical_inputs(_src(spark, root), now)
     return fp.forecast_injection(fp.filled_table(fp.merged_table(inp)), inp.forecasts, now)
 
 

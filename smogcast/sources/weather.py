@@ -28,3 +28,24 @@ def ingest_weather_forecasts(forecast_payloads: DataFrame, stations: DataFrame)
     rows = _to_utc(flatten_forecast_payload(forecast_payloads), stations).withColumnRenamed("forecast_issued_at_utc", "issued_at")
     kept = keep_first(rows, [KEY, "issued_at", TS], [F.col("payload_id").desc()])
     return kept.select(KEY, "issued_at", TS, *WEATHER)
+
+
+def latest_issue_forecasts(forecast_payloads: DataFrame, stations: DataFrame, now: str) -> DataFrame:
+    """The rows of F for each series' latest issue at or before ``now`` only.
+
+    An issue counts when it yields at least one F row: an accepted payload
+    of a known station with a parseable hour.  That is decided from the time
+    arrays alone, and only the chosen issues are flattened in full, so a
+    build does not re-flatten the whole forecast history.
+    """
+    from smogcast.functions.timeparse import PAYLOAD_TIME_LAYOUTS, parse_local_time
+    from smogcast.sources.payloads import WEATHER_KEYS, parsed_hourly
+
+    cutoff = F.lit(now).cast("timestamp")
+    parsed = parsed_hourly(forecast_payloads.where(F.col("issued_at") <= cutoff), WEATHER_KEYS).where(F.col("reason").isNull())
+    times = F.try_variant_get(F.col("v"), "$.hourly.time", "array<string>")
+    usable = F.exists(times, lambda t: parse_local_time(t, PAYLOAD_TIME_LAYOUTS, strip=False).isNotNull())
+    issues = (parsed.where(usable).join(stations.select(KEY), KEY, "left_semi")
+              .groupBy(KEY).agg(F.max("issued_at").alias("issued_at")))
+    chosen = forecast_payloads.join(issues, [KEY, "issued_at"], "left_semi")
+    return ingest_weather_forecasts(chosen, stations)
