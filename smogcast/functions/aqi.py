@@ -14,7 +14,7 @@ def pm25_to_aqi(pm25: Column, gap: str = "lower_top") -> Column:
     The value is clamped to the breakpoint range, the band with
     ``c_lo <= c <= c_hi`` is interpolated linearly in doubles and rounded
     half to even.  A value between two bands (such as 12.05) takes the lower
-    band's top index; ``gap="reference"`` gives 500 there instead.
+    band's top index; ``gap="top_of_scale"`` gives 500 there instead.
     A null or NaN input gives null.
     """
     c = F.least(F.greatest(pm25, F.lit(AQI_CLAMP[0])), F.lit(AQI_CLAMP[1]))
@@ -26,7 +26,7 @@ def pm25_to_aqi(pm25: Column, gap: str = "lower_top") -> Column:
         if i + 1 < len(AQI_BANDS):
             gap_value = F.lit(float(i_hi)) if gap == "lower_top" else F.lit(500.0)
             expr = expr.when(c < F.lit(AQI_BANDS[i + 1][0]), gap_value)
-    expr = expr.otherwise(F.lit(500.0 if gap == "reference" else float(AQI_BANDS[-1][3])))
+    expr = expr.otherwise(F.lit(float(AQI_BANDS[-1][3])))
     return F.when(pm25.isNotNull() & ~F.isnan(pm25), F.bround(expr, 0).cast("int"))
 
 

@@ -96,7 +96,7 @@ def select_best_model(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     return cand.select("run_id", "model_name", "version", "overall_test_rmse", F.row_number().over(w).alias("rank"))
 
 
-# Reference SQL (DuckDB) for the chosen run per model name.
+# Expected-result SQL (DuckDB) for the chosen run per model name.
 RESOLVED_RUN_SQL = """
 WITH runs AS (
     SELECT model_name, version, run_id, max(created_at) AS created,
@@ -112,7 +112,7 @@ SELECT m.model_name, m.horizon_h, m.run_id, m.version, m.artifact_id, m.artifact
 FROM model_runs m JOIN chosen c USING (model_name, version, run_id)
 """
 
-# Reference SQL (DuckDB) ranking runs by mean test RMSE.
+# Expected-result SQL (DuckDB) ranking runs by mean test RMSE.
 RANKED_RUNS_SQL = """
 WITH per AS (
     SELECT run_id, any_value(model_name) AS model_name, any_value(version) AS version, min(created_at) AS created,

@@ -182,7 +182,7 @@ def day1_alert_level(history: DataFrame, stations: DataFrame, key: str = KEY, ts
                       unsafe_alert(aqi).alias("unsafe_alert"))
 
 
-# --- reference SQL (DuckDB) over the clean history CTE -------------------------------
+# --- expected-result SQL (DuckDB) over the clean history CTE -------------------------------
 
 def _aqi_sql_expr() -> str:
     """DuckDB CASE for PM2.5 → AQI built from the same band table, every constant a DOUBLE."""

@@ -108,8 +108,8 @@ def ingest_air_payloads(air_payloads: DataFrame, air_hourly: DataFrame, stations
     return out if keep_meta else out.drop(*META)
 
 
-# Reference SQL (DuckDB) for the clean history H, over the landed tables as views.
-# It is a CTE named clean_history that other reference queries build on.
+# Expected-result SQL (DuckDB) for the clean history H, over the landed tables as views.
+# It is a CTE named clean_history that the other expected-result statements build on.
 CLEAN_HISTORY_CTE = r"""
 WITH parsed AS (
     SELECT a.series_id, a.loaded_at, s.utc_offset_min,
@@ -144,7 +144,7 @@ WITH parsed AS (
 
 CLEAN_HISTORY_SQL = CLEAN_HISTORY_CTE + "SELECT * FROM clean_history"
 
-# Reference SQL (DuckDB): how each distinct timestamp text parses.
+# Expected-result SQL (DuckDB): how each distinct timestamp text parses.
 TIMESTAMP_AUDIT_SQL = r"""
 WITH texts AS (
     SELECT timestamp AS timestamp_text, count(*) AS rows,

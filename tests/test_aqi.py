@@ -16,7 +16,7 @@ def test_band_examples(spark):
 
 def test_gap_between_bands(spark):
     assert _aqi(spark, [12.05]) == [50]
-    assert _aqi(spark, [12.05], gap="reference") == [500]
+    assert _aqi(spark, [12.05], gap="top_of_scale") == [500]
 
 
 def test_null_stays_null(spark):

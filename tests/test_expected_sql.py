@@ -59,7 +59,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_expected_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"{root} not present")
