@@ -86,6 +86,15 @@ def hazardous_alert(scores: DataFrame, threshold: float = HAZARD_PM25, key: str
         F.bool_or(p >= F.lit(threshold)).alias("hazardous_alert"))
 
 
+def hazard_per_row(features: DataFrame, model: LinearModel, threshold: float = HAZARD_PM25, horizons=HORIZONS,
+                   key: str = KEY, ts: str = TS) -> DataFrame:
+    """The same result as :func:`hazardous_alert` over :func:`score_horizons`, straight from the
+    per-horizon prediction columns: ``greatest`` skips nulls, so no long form and no shuffle."""
+    wide = wide_predictions(features.select(key, ts, *[c for c in model_inputs(model) if c in features.columns]), model, horizons)
+    top = F.greatest(*[F.col(f"_pred_{h}") for h in horizons]) if len(horizons) > 1 else F.col(f"_pred_{horizons[0]}")
+    return wide.select(key, ts, top.alias("max_prediction"), (top >= F.lit(threshold)).alias("hazardous_alert"))
+
+
 def _metric_aggs(y: Column, p: Column) -> list[Column]:
     return [F.count(F.lit(1)).alias("n"),
             F.sum((y - p) * (y - p)).alias("_sse"),

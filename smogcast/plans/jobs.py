@@ -18,7 +18,6 @@ from smogcast.functions.calendar import calendar_parts, cyclical_parts
 from smogcast.ml import linear
 from smogcast.ml.registry import load_importances, load_linear_model, resolve_model_run as resolve_runs
 from smogcast.ml.registry import select_best_model as rank_runs
-from smogcast.ml.scoring import hazardous_alert as hazard_rows
 from smogcast.ml.scoring import paired_labels, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
 from smogcast.operators import profile, quality, windows
 from smogcast.operators.align import join_covariates as join_cov, latest_row as latest_of
@@ -346,7 +345,9 @@ def score_horizons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hazardous_alert(spark: SparkSession, root: str) -> DataFrame:
-    return hazard_rows(score_horizons(spark, root))
+    from smogcast.ml.scoring import hazard_per_row
+
+    return hazard_per_row(_features(spark, root), _linear_model(spark, root))
 
 
 def _test_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_standardization_constants(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = {r.feature: (r.position, r["mean"], r.scale) for r in linear.standardization(df, ["a", "b"]).collect()}
     assert got == {"a": (1, 2.0, 1.0), "b": (2, 5.0, 1.0)}
+
+
+def test_hazard_per_row_equals_long_form(spark):
+    from smogcast.ml.scoring import hazard_per_row, hazardous_alert
+
+    df = spark.createDataFrame([("a", dt.datetime(2024, 1, d, tzinfo=UTC), x) for d, x in [(1, 100.0), (2, 10.0), (3, None), (4, 250.5)]],
+                               "series_id string, timestamp timestamp, x double")
+    m = LinearModel(1, ["x"], {24: 0.0, 48: 1.0, 72: -300.0}, {24: [("x", 1.0)], 48: [("x", 2.0)], 72: [("x", 1.0)]})
+    a = sorted(map(tuple, hazard_per_row(df, m).collect()))
+    b = sorted(map(tuple, hazardous_alert(score_horizons(df, m)).collect()))
+    assert a == b
+    assert [r[3] for r in a] == [False, False, None, True]
