@@ -174,7 +174,11 @@ def build_feature_table(inp: Inputs, now: str, drop_precipitation: bool | None =
     """
     if materialize is None:
         def materialize(df: DataFrame, name: str) -> DataFrame:
-            return df.persist(StorageLevel.MEMORY_AND_DISK) if name != "merged" else df
+            return df.persist(StorageLevel.MEMORY_AND_DISK) if name not in ("merged", "weather", "snapshots") else df
+    # S and W each feed two branches of M (as-of probes and join-back; the
+    # hourly join and the as-of lookup), so each is parsed from JSON once.
+    inp = Inputs(history=inp.history, weather=materialize(inp.weather, "weather"), forecasts=inp.forecasts,
+                 snapshots=materialize(inp.snapshots, "snapshots"), stations=inp.stations)
     merged = materialize(merged_table(inp), "merged")
     report = input_quality_gate(merged)
     filled = materialize(filled_table(merged, report), "filled")
