@@ -612,3 +612,12 @@ def stream_air_payload_upsert(spark: SparkSession, root: str, payload_dir: str |
                                    f"{base}/quarantine", f"{base}/staging", f"{base}/checkpoint")
     q.awaitTermination()
     return stream.read_history(spark, table)
+
+
+# --- reports of what the jobs above leave out ----------------------------------------
+
+def split_omitted_series(spark: SparkSession, root: str) -> DataFrame:
+    """Series left out of the chronological split because one side would be empty."""
+    from smogcast.operators.splits import omitted_series
+
+    return omitted_series(_features(spark, root))
