@@ -509,11 +509,10 @@ def _training(spark: SparkSession, root: str):
     """Split, assembled and cached training rows, with a model store shared by every training job on these inputs."""
     from smogcast.ml.trees import ModelStore
     from smogcast.ml.training import training_data
-    from smogcast.session import checkpoint_dir
-    import tempfile
+    from smogcast.session import require_checkpoint_dir
 
     b = _build(spark, root)
-    base = checkpoint_dir(spark, spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="smogcast-"))
+    base = require_checkpoint_dir(spark)
     store = ModelStore(spark, f"{base.rstrip('/')}/smogcast-models/{_inputs_fingerprint(spark, root)}")
     return training_data(b.table, b.feature_columns, store)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "smogcast", shuffle
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.checkpoint.compress": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -43,35 +47,35 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    A fallback is only used, and then registered, when the cluster names none
-    (as in local test sessions).
+    Where the session names none, a local one gets a new temporary folder.  On a
+    cluster that is an error: executors don't share their local disks.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    key, context = "spark.checkpoint.dir", spark.sparkContext
+    folder = spark.conf.get(key, None) or context.getConf().get(key, None)
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"{key} must name a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="smogcast-")
+        spark.conf.set(key, folder)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs under the shared checkpoint folder.
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
 
-    The base is ``spark.checkpoint.dir`` from the session; only when the
-    session names none (local runs and tests) is a new temporary folder
-    created and registered as that setting.
-    """
-    import tempfile
-    import uuid
 
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="smogcast-"))
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def durable(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared checkpoint folder.
+
+    Its files survive lost executors.  Spark deletes them when no DataFrame uses
+    them any more (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

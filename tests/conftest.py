@@ -8,12 +8,12 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from smogcast.session import build_session, checkpoint_dir
+    from smogcast.session import build_session
 
     s = build_session("local[2]", app_name="smogcast-tests", shuffle_partitions=4,
-                      extra={"spark.ui.showConsoleProgress": "false", "spark.sql.adaptive.enabled": "true"})
+                      extra={"spark.ui.showConsoleProgress": "false", "spark.sql.adaptive.enabled": "true",
+                             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     s.sparkContext.setLogLevel("ERROR")
-    checkpoint_dir(s, str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
 
