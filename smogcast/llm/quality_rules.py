@@ -25,6 +25,7 @@ MAX_REPEAT_PERCENT = 50
 GOOD, BAD, ABSTAIN = 1, -1, 0
 MIN_POSTERIOR = 0.5
 EM_STEPS = 50
+PSEUDO_COUNT = 0.05  # keeps chances above zero without blurring rare kinds of faults
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -116,8 +117,8 @@ def fit_accuracies(patterns: dict[tuple[int, ...], int], n_rules: int, steps: in
             chances = []
             for k in range(n_rules):
                 votes = {v: sum(n * member[p][c] for p, n in patterns.items() if p[k] == v) for v in (GOOD, BAD, ABSTAIN)}
-                chances.append({v: math.log((x + 1) / (size + 3)) for v, x in votes.items()})
-            model.append((math.log((size + 1) / (everything + len(classes))), chances))
+                chances.append({v: math.log((x + PSEUDO_COUNT) / (size + 3 * PSEUDO_COUNT)) for v, x in votes.items()})
+            model.append((math.log((size + PSEUDO_COUNT) / (everything + len(classes) * PSEUDO_COUNT)), chances))
         for p in patterns:
             logs = [share + sum(chances[k][v] for k, v in enumerate(p)) for share, chances in model]
             weights = [math.exp(x - max(logs)) for x in logs]
