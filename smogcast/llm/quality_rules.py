@@ -25,6 +25,7 @@ MAX_REPEAT_PERCENT = 50
 GOOD, BAD, ABSTAIN = 1, -1, 0
 MIN_POSTERIOR = 0.5
 EM_STEPS = 50
+FALSE_ALARMS = 0.02  # a rule accuses at most this share of good texts
 PSEUDO_COUNT = 0.05  # keeps chances above zero without blurring rare kinds of faults
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -101,7 +102,8 @@ def fit_accuracies(patterns: dict[tuple[int, ...], int], n_rules: int, steps: in
 
     The first class is the good one.  Bad texts have one class for each rule that can
     find a fault, as a text with one kind of fault is clean by most other rules.
-    Good texts start as those without a bad vote.
+    Good texts start as those without a bad vote.  The bound on false alarms keeps a
+    class with a single kind of fault from being taken for good texts with an odd rule.
     """
     classes = range(n_rules + 1)
     member = {}
@@ -118,6 +120,8 @@ def fit_accuracies(patterns: dict[tuple[int, ...], int], n_rules: int, steps: in
             for k in range(n_rules):
                 votes = {v: sum(n * member[p][c] for p, n in patterns.items() if p[k] == v) for v in (GOOD, BAD, ABSTAIN)}
                 chances.append({v: math.log((x + PSEUDO_COUNT) / (size + 3 * PSEUDO_COUNT)) for v, x in votes.items()})
+                if c == 0:
+                    chances[k][BAD] = min(chances[k][BAD], math.log(FALSE_ALARMS))
             model.append((math.log((size + PSEUDO_COUNT) / (everything + len(classes) * PSEUDO_COUNT)), chances))
         for p in patterns:
             logs = [share + sum(chances[k][v] for k, v in enumerate(p)) for share, chances in model]
