@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogcast.schemas import SOURCES
 from smogcast.session import ensure_utc
+from smogcast.sources.sinks import file_system
+
+OPTIONAL = ("weather_payloads", "forecast_payloads")
+COMPLETE = ("air_hourly",)
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,9 +21,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema.
+
+    Locations can do without weather and forecasts: an absent table of these is
+    empty.  The history must have all its columns.
+    """
     ensure_utc(spark)
-    return spark.read.schema(SOURCES[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    if name in OPTIONAL:
+        fs, p = file_system(spark, path)
+        if not fs.exists(p):
+            return spark.createDataFrame([], SOURCES[name])
+    if name in COMPLETE:
+        missing = set(SOURCES[name].fieldNames()) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SOURCES[name]).parquet(path)
 
 
 class Sources:

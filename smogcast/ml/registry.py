@@ -24,6 +24,7 @@ def resolve_model_run(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     artifact path, and all with identical feature columns.
     """
     need = [int(h) for h in horizons]
+    model_runs = model_runs.where(F.col("horizon_h").isin(need))
     runs = model_runs.groupBy(*RUN).agg(
         F.sort_array(F.collect_set("horizon_h")).alias("_h"),
         F.count(F.lit(1)).alias("_rows"),
@@ -80,7 +81,7 @@ def load_importances(model_runs: DataFrame, model_name: str, horizon: int) -> Da
 def select_best_model(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Rank runs with a test RMSE on every horizon by their mean; earlier runs win ties."""
     need = [int(h) for h in horizons]
-    per = model_runs.groupBy("run_id").agg(
+    per = model_runs.where(F.col("horizon_h").isin(need)).groupBy("run_id").agg(
         F.first("model_name").alias("model_name"),
         F.first("version").alias("version"),
         F.min("created_at").alias("_created"),

@@ -65,9 +65,15 @@ def canonical_inputs(src: Sources, now: str | None = None) -> Inputs:
     )
 
 
-def snapshot_rows(snapshots: DataFrame, weather: DataFrame, tolerance_hours: float = ASOF_TOLERANCE_HOURS) -> DataFrame:
-    """A: each accepted snapshot in history columns, null weather filled from the nearest weather hour."""
+def snapshot_rows(snapshots: DataFrame, weather: DataFrame, tolerance_hours: float = ASOF_TOLERANCE_HOURS,
+                  latest_only: bool = False) -> DataFrame:
+    """A: each accepted snapshot in history columns, null weather filled from the nearest weather hour.
+
+    ``latest_only`` keeps the last one ingested of each series and hour, before weather is matched.
+    """
     rows = snapshots_as_history(snapshots)
+    if latest_only:
+        rows = keep_first(rows, [KEY, TS], [F.col("ingested_at_utc").desc_nulls_last(), F.col("snapshot_id").desc_nulls_last()])
     filled = fill_from_nearest_weather(rows, weather, tolerance_hours=tolerance_hours)
     return filled.select("snapshot_id", KEY, TS, *POLLUTANTS, *WEATHER, "matched_timestamp", "ingested_at_utc")
 
@@ -84,7 +90,7 @@ def merge_snapshot(joined: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def merged_table(inp: Inputs) -> DataFrame:
-    return merge_snapshot(join_covariates(inp.history, inp.weather), snapshot_rows(inp.snapshots, inp.weather))
+    return merge_snapshot(join_covariates(inp.history, inp.weather), snapshot_rows(inp.snapshots, inp.weather, latest_only=True))
 
 
 def filled_table(merged: DataFrame, report: DataFrame | None = None) -> DataFrame:
@@ -188,11 +194,3 @@ def build_feature_table(inp: Inputs, now: str, drop_precipitation: bool | None =
     feats = feature_columns(with_precipitation=not dropped)
     table = materialize(derived.select(KEY, TS, *feats, *TARGETS).dropna(subset=feats), "features")
     return FeatureBuild(merged, report, filled, injection, table, feats, dropped)
-
-
-def feature_table(spark: SparkSession, root: str, now: str) -> DataFrame:
-    return build_feature_table(canonical_inputs(Sources(spark, root)), now).table
-
-
-def label_columns() -> list[str]:
-    return list(TARGETS)

@@ -25,7 +25,7 @@ from smogcast.operators.splits import chronological_split as chrono, validation_
 from smogcast.plans import features as fp
 from smogcast.plans import forecast as fc
 from smogcast.schemas import HISTORY
-from smogcast.session import ensure_utc, scratch_dir
+from smogcast.session import durable, ensure_utc, scratch_dir
 from smogcast.sources import history as hist
 from smogcast.sources import payloads as pl
 from smogcast.sources import sinks
@@ -41,14 +41,18 @@ def _src(spark: SparkSession, root: str) -> Sources:
     return Sources(spark, root)
 
 
-def _stage_writer(spark: SparkSession):
-    """Materialise build stages as tables in one fresh folder under the shared checkpoint folder."""
-    base = scratch_dir(spark, "build")
-    return lambda df, name: sinks.materialize(spark, df, name, base)
+def _published(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Writes a job's table as ``name`` in the folder ``out`` (a fresh one if not given) and reads it back.
+
+    A rerun into the same folder replaces the table.
+    """
+    path = f"{(out or scratch_dir(df.sparkSession, 'tables')).rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _build(spark: SparkSession, root: str, now: str = DEFAULT_NOW, src: Sources | None = None) -> fp.FeatureBuild:
-    return fp.build_feature_table(fp.canonical_inputs(src or _src(spark, root), now), now, materialize=_stage_writer(spark))
+    return fp.build_feature_table(fp.canonical_inputs(src or _src(spark, root), now), now, materialize=lambda df, _: durable(df))
 
 
 def _features(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -66,17 +70,21 @@ def _linear_model(spark: SparkSession, root: str):
 
 # --- ingestion ---------------------------------------------------------------------
 
-def ingest_air_history(spark: SparkSession, root: str) -> DataFrame:
-    return _history(spark, root)
+def ingest_air_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The clean hourly history, written as the table ``air_history``."""
+    return _published(_history(spark, root), "air_history", out)
 
 
 def unparseable_history_times(spark: SparkSession, root: str) -> DataFrame:
     return hist.unparseable_time_counts(_src(spark, root).air_hourly)
 
 
-def ingest_air_payloads(spark: SparkSession, root: str) -> DataFrame:
+def ingest_air_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The history with payloads upserted (``air_history``); rejected payloads go to ``air_quarantine``."""
     s = _src(spark, root)
-    return hist.ingest_air_payloads(s.air_payloads, s.air_hourly, s.stations)
+    out = out or scratch_dir(spark, "tables")
+    _published(air_payload_quarantine(spark, root), "air_quarantine", out)
+    return _published(hist.ingest_air_payloads(s.air_payloads, s.air_hourly, s.stations), "air_history", out)
 
 
 def air_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -84,19 +92,30 @@ def air_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return pl.quarantine(parsed, ["payload_id", KEY, "fetched_at"])
 
 
-def ingest_weather_history(spark: SparkSession, root: str) -> DataFrame:
+def ingest_weather_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Observed weather by hour (``weather_history``); rejected payloads go to ``weather_quarantine``."""
     s = _src(spark, root)
-    return wx.ingest_weather_history(s.weather_payloads, s.stations)
+    out = out or scratch_dir(spark, "tables")
+    rejected = pl.quarantine(pl.parsed_hourly(s.weather_payloads, pl.WEATHER_KEYS), ["payload_id", KEY, "fetched_at"])
+    _published(rejected, "weather_quarantine", out)
+    return _published(wx.ingest_weather_history(s.weather_payloads, s.stations), "weather_history", out)
 
 
-def ingest_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_weather_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecasts by issue and hour (``weather_forecasts``); rejected payloads go to ``forecast_quarantine``."""
     s = _src(spark, root)
-    return wx.ingest_weather_forecasts(s.forecast_payloads, s.stations)
+    out = out or scratch_dir(spark, "tables")
+    rejected = pl.quarantine(pl.parsed_hourly(s.forecast_payloads, pl.WEATHER_KEYS), ["payload_id", KEY, "issued_at"])
+    _published(rejected, "forecast_quarantine", out)
+    return _published(wx.ingest_weather_forecasts(s.forecast_payloads, s.stations), "weather_forecasts", out)
 
 
-def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def ingest_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accepted polls (``snapshots``); rejected and stale ones go to ``snapshot_quarantine``."""
     s = _src(spark, root)
-    return snap.ingest_snapshots(s.snapshot_log, s.stations)
+    out = out or scratch_dir(spark, "tables")
+    _published(snapshot_quarantine(spark, root), "snapshot_quarantine", out)
+    return _published(snap.ingest_snapshots(s.snapshot_log, s.stations), "snapshots", out)
 
 
 def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +188,10 @@ def merge_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return fp.merged_table(fp.canonical_inputs(_src(spark, root)))
 
 
-def input_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    return quality.input_quality_gate(merge_snapshot(spark, root))
+def input_quality_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Quality report per location; a strict run fails if any location does."""
+    report = quality.input_quality_gate(merge_snapshot(spark, root))
+    return quality.enforce_quality(durable(report)) if strict else report
 
 
 def fill_forward_backward(spark: SparkSession, root: str) -> DataFrame:
@@ -376,13 +397,19 @@ def tail_sample(spark: SparkSession, root: str) -> DataFrame:
     return fc.tail_sample(_features(spark, root), _linear_model(spark, root)).select(KEY, TS, "rank")
 
 
-def forecast_latest(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+def forecast_latest(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None,
+                    features: DataFrame | None = None) -> DataFrame:
+    """Three-day forecast per location, written as ``forecasts``; ``features`` may be a published feature table."""
     s = _src(spark, root)
-    return fc.forecast_latest(_features(spark, root, now), _linear_model(spark, root), s.stations, now)
+    table = _features(spark, root, now) if features is None else features
+    return _published(fc.forecast_latest(table, _linear_model(spark, root), s.stations, now), "forecasts", out)
 
 
-def daily_forecast_report(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    return fc.daily_forecast_report(_features(spark, root, now), _linear_model(spark, root))
+def daily_forecast_report(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None,
+                          features: DataFrame | None = None) -> DataFrame:
+    """Daily outlook per location, written as ``forecast_report``; ``features`` may be a published feature table."""
+    table = _features(spark, root, now) if features is None else features
+    return _published(fc.daily_forecast_report(table, _linear_model(spark, root)), "forecast_report", out)
 
 
 def local_feature_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -488,33 +515,12 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tree ensembles, training and registration ----------------------------------------
 
-def _inputs_fingerprint(spark: SparkSession, root: str) -> str:
-    """Identity of a dataset folder's landed tables: path, sizes and modification times."""
-    import hashlib
-
-    from smogcast.catalog import table_path
-    from smogcast.schemas import SOURCES
-    from smogcast.sources.sinks import _fs
-
-    parts = [root.rstrip("/"), DEFAULT_NOW]
-    for name in sorted(SOURCES):
-        fs, p = _fs(spark, table_path(root, name))
-        if fs.exists(p):
-            st = fs.getContentSummary(p)
-            parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
-
-
 def _training(spark: SparkSession, root: str):
-    """Split, assembled and cached training rows, with a model store shared by every training job on these inputs."""
-    from smogcast.ml.trees import ModelStore
+    """Split, assembled and cached training rows."""
     from smogcast.ml.training import training_data
-    from smogcast.session import require_checkpoint_dir
 
     b = _build(spark, root)
-    base = require_checkpoint_dir(spark)
-    store = ModelStore(spark, f"{base.rstrip('/')}/smogcast-models/{_inputs_fingerprint(spark, root)}")
-    return training_data(b.table, b.feature_columns, store)
+    return training_data(b.table, b.feature_columns)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:

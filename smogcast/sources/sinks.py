@@ -53,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path`` (local disk, HDFS or object stores alike)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,7 +61,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -109,18 +109,3 @@ def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: li
     nxt = (prev or 0) + 1
     write_keyed(merged, version_path(path, nxt), keys)
     return nxt
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str, base: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and return the table read back.
-
-    This cuts the lineage of a deep plan: consumers plan against a plain scan
-    (fast to optimise, with pushdown and file statistics), the work is done
-    once however many consumers there are, and a lost executor does not
-    force recomputation from the landed sources.
-    """
-    from smogcast.session import scratch_dir
-
-    path = f"{base.rstrip('/')}/{name}" if base else scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
