@@ -69,6 +69,8 @@ def text_seeds(docs: DataFrame) -> DataFrame:
                 at, row, following = [], [], []
                 for i, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
                     own = start + window_minima(runs[start:max(start, end - SEED_WORDS + 1)])
+                    # One seed stands for all of a word or phrase said over and over.
+                    own = own[np.append(True, runs[own[1:]] != runs[own[:-1]])[:len(own)]]
                     at.append(own)
                     following.append(np.append(own[1:], end)[:len(own)])
                     row.append(np.full(len(own), i))
@@ -132,8 +134,10 @@ def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
 
 def aligned(a: bytes, b: bytes) -> tuple[int, int]:
     """Length of the longest common subsequence, and where its last match ends in ``a``."""
-    if a == b:
-        return len(a), len(a)
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    if same:
+        more, last = aligned(a[same:], b[same:]) if same < min(len(a), len(b)) else (0, 0)
+        return same + more, same + last
     row, last = [0] * (len(b) + 1), 0
     for i, x in enumerate(a):
         new = [0]
