@@ -111,12 +111,11 @@ def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
                      r2.alias("r2"))
 
 
-def paired_labels(scores: DataFrame, labelled_rows: DataFrame, horizons=HORIZONS, key: str = KEY, ts: str = TS) -> DataFrame:
-    """(series, timestamp, target, y, prediction) for rows with both a label and a prediction."""
-    labels = labelled_rows.select(key, ts, F.inline(F.array(*[
-        F.struct(F.lit(int(h)).alias("horizon_h"), F.lit(target_name(h)).alias("target"), F.col(target_name(h)).alias("y"))
-        for h in horizons])))
-    pairs = scores.select(key, ts, "horizon_h", "prediction").join(labels, [key, ts, "horizon_h"], "inner")
+def labelled_scores(rows: DataFrame, model: LinearModel, horizons=HORIZONS, key: str = KEY, ts: str = TS) -> DataFrame:
+    """(series, timestamp, horizon_h, target, y, prediction) of each row and horizon with both a label and a prediction."""
+    items = [F.struct(F.lit(int(h)).alias("horizon_h"), F.lit(target_name(h)).alias("target"), F.col(target_name(h)).alias("y"),
+                      F.col(f"_pred_{h}").alias("prediction")) for h in horizons]
+    pairs = wide_predictions(rows, model, horizons).select(key, ts, F.inline(F.array(*items)))
     return pairs.where(F.col("y").isNotNull() & F.col("prediction").isNotNull())
 
 

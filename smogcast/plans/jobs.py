@@ -9,6 +9,8 @@ instant ``now`` is a parameter of every job that needs one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from smogcast.functions.calendar import calendar_parts, cyclical_parts
 from smogcast.ml import linear
 from smogcast.ml.registry import load_importances, load_linear_model, resolve_model_run as resolve_runs
 from smogcast.ml.registry import select_best_model as rank_runs
-from smogcast.ml.scoring import paired_labels, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
-from smogcast.operators import profile, quality, windows
+from smogcast.ml.scoring import labelled_scores, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
+from smogcast.operators import profile, quality, verification, windows
 from smogcast.operators.align import join_covariates as join_cov, latest_row as latest_of
 from smogcast.operators.splits import chronological_split as chrono, validation_split as valsplit
 from smogcast.plans import features as fp
@@ -298,16 +300,33 @@ class _ArrivedBy(Sources):
         return df.where(F.col(col) <= F.lit(self.cutoff).cast("timestamp")) if col else df
 
 
-def feature_table_upsert(spark: SparkSession, root: str, now: str = DEFAULT_NOW, cutoff: str = UPSERT_CUTOFF,
-                         path: str | None = None) -> DataFrame:
-    """Publish the feature table as versions: v1 from rows arrived by ``cutoff``, v2 upserting a full rebuild."""
+def _publish_versions(spark: SparkSession, root: str, now: str, cutoff: str, path: str) -> DataFrame:
+    """Versions 1 (rows arrived by ``cutoff``) and 2 (a full rebuild upserted) of the table at ``path``; returns the rebuild."""
     ensure_utc(spark)
-    path = path or scratch_dir(spark, "feature_table")
     old = _build(spark, root, now, src=_ArrivedBy(spark, root, cutoff)).table
     sinks.upsert_version(spark, path, old, [KEY, TS])
     new = _features(spark, root, now)
-    v = sinks.upsert_version(spark, path, new, [KEY, TS])
-    return sinks.read_version(spark, path, v).select(KEY, TS, "origin")
+    sinks.upsert_version(spark, path, new, [KEY, TS])
+    return new
+
+
+def feature_table_upsert(spark: SparkSession, root: str, now: str = DEFAULT_NOW, cutoff: str = UPSERT_CUTOFF,
+                         path: str | None = None) -> DataFrame:
+    """Publish the feature table as versions: v1 from rows arrived by ``cutoff``, v2 upserting a full rebuild."""
+    path = path or scratch_dir(spark, "feature_table")
+    _publish_versions(spark, root, now, cutoff, path)
+    return sinks.read_version(spark, path).select(KEY, TS, "origin")
+
+
+def feature_table_read(spark: SparkSession, root: str, now: str = DEFAULT_NOW, cutoff: str = UPSERT_CUTOFF,
+                       versions: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """What reads of published feature versions get per location, and from which source; absent ones fall back to a rebuild."""
+    path = scratch_dir(spark, "feature_table")
+    local = _publish_versions(spark, root, now, cutoff, path)
+    reads = [sinks.read_features(spark, path, v, local).select(F.lit(v).alias("requested_version"), KEY, "feature_source", TS, "pm2_5")
+             for v in versions]
+    return reduce(DataFrame.unionByName, reads).groupBy("requested_version", KEY, "feature_source").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(TS).alias("oldest"), F.max(TS).alias("newest"), F.avg("pm2_5").alias("mean_pm2_5"))
 
 
 # --- splits and linear fits ---------------------------------------------------------
@@ -361,8 +380,9 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
     return rank_runs(_src(spark, root).model_runs)
 
 
-def score_horizons(spark: SparkSession, root: str) -> DataFrame:
-    return score_rows(_features(spark, root), _linear_model(spark, root))
+def score_horizons(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """Predictions of every feature row; ``features`` may be a published feature table."""
+    return score_rows(_features(spark, root) if features is None else features, _linear_model(spark, root))
 
 
 def hazardous_alert(spark: SparkSession, root: str) -> DataFrame:
@@ -371,18 +391,24 @@ def hazardous_alert(spark: SparkSession, root: str) -> DataFrame:
     return hazard_per_row(_features(spark, root), _linear_model(spark, root))
 
 
-def _test_pairs(spark: SparkSession, root: str) -> DataFrame:
-    t = _features(spark, root)
-    test = chrono(t).where(F.col("split") == "test")
-    return paired_labels(score_rows(t, _linear_model(spark, root)), test)
+def _test_pairs(spark: SparkSession, root: str, features: DataFrame | None) -> DataFrame:
+    test = chrono(_features(spark, root) if features is None else features).where(F.col("split") == "test")
+    return labelled_scores(test, _linear_model(spark, root))
 
 
-def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return with_overall(metrics_of(_test_pairs(spark, root)))
+def regression_metrics(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """Test error per label and overall; ``features`` may be a published feature table."""
+    return with_overall(metrics_of(_test_pairs(spark, root, features)))
 
 
-def backtest_by_series(spark: SparkSession, root: str) -> DataFrame:
-    return metrics_of(_test_pairs(spark, root), by=[KEY])
+def backtest_by_series(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """Test error per location and label; ``features`` may be a published feature table."""
+    return metrics_of(_test_pairs(spark, root, features), by=[KEY])
+
+
+def alert_verification(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """How often the unsafe-air alert came true on the test rows; ``features`` may be a published feature table."""
+    return verification.alert_verification(_test_pairs(spark, root, features))
 
 
 def latest_complete_row(spark: SparkSession, root: str) -> DataFrame:
@@ -417,6 +443,26 @@ def local_feature_drivers(spark: SparkSession, root: str) -> DataFrame:
     return fc.local_feature_drivers(_features(spark, root), imp)
 
 
+# --- comparisons with what was observed -------------------------------------------------
+
+def weather_forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return verification.weather_forecast_skill(wx.ingest_weather_forecasts(s.forecast_payloads, s.stations),
+                                               wx.ingest_weather_history(s.weather_payloads, s.stations))
+
+
+def snapshot_override_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return verification.snapshot_override_audit(snap.snapshots_as_history(snap.ingest_snapshots(s.snapshot_log, s.stations)),
+                                                _history(spark, root))
+
+
+def backfill_requests(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Date ranges per location whose missing pollutant hours should be fetched again."""
+    s = _src(spark, root)
+    return verification.backfill_requests(hist.ingest_air_payloads(s.air_payloads, s.air_hourly, s.stations), s.stations, now)
+
+
 # --- profiles and reports -------------------------------------------------------------
 
 def latest_row(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogcast.constants import TS
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -90,6 +92,23 @@ def read_version(spark: SparkSession, path: str, version: int | None = None) ->
     return spark.read.parquet(version_path(path, v))
 
 
+def read_features(spark: SparkSession, path: str, version: int, local: DataFrame | None = None) -> DataFrame:
+    """Exactly that version of a published feature table, with its ``feature_source``.
+
+    If the version is absent or empty, the rows of ``local`` are taken instead.
+    Without ``local`` that is an error, as is a table without rows or times.
+    """
+    source = "feature_store"
+    table = read_version(spark, path, version) if version in _versions(spark, path) else None
+    if (table is None or table.isEmpty()) and local is not None:
+        source, table = "local_features", local
+    if table is None:
+        raise FileNotFoundError(f"no committed version {version} under {path}")
+    if TS not in table.columns or table.isEmpty():
+        raise ValueError(f"the feature table read for version {version} has no rows or no column {TS}")
+    return table.withColumn("feature_source", F.lit(source))
+
+
 def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str],
                    origin_col: str = "origin") -> int:
     """Write ``new_rows`` plus the previous version's rows whose key is not among them as the next version.
