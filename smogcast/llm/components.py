@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 from smogcast.session import durable
 
 
+SPREAD = 8
+
+
+def with_least(links: DataFrame, least: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Adds the least node around ``node`` to each of its links.
+
+    A node's links are dealt to several tasks, as the centre of a star has one for every member.
+    """
+    part = F.pmod(F.xxhash64(neighbour), F.lit(SPREAD)).cast("int")
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return links.withColumn("part", part).join(copies, [node, "part"]).drop("part")
+
+
 def pull_greater(links: DataFrame) -> DataFrame:
     """Links the greater neighbours of each node to the least node around it."""
     both = links.union(links.select("b", "a")).toDF("a", "b")
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").distinct()
+    return with_least(both.where("b > a"), least, "a", "b").select(F.col("m").alias("a"), "b").distinct()
 
 
 def pull_smaller(links: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the least of these."""
     least = links.groupBy("b").agg(F.min("a").alias("m"))
-    moved = links.join(least, "b").where("a != m").select(F.col("m").alias("a"), F.col("a").alias("b"))
+    moved = with_least(links, least, "b", "a").where("a != m").select(F.col("m").alias("a"), F.col("a").alias("b"))
     return moved.union(least.select(F.col("m").alias("a"), "b")).distinct()
 
 
