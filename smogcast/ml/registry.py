@@ -17,14 +17,17 @@ from smogcast.constants import HORIZONS
 RUN = ["model_name", "version", "run_id"]
 
 
-def resolve_model_run(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
+def resolve_model_run(model_runs: DataFrame, horizons=HORIZONS, version: int | None = None) -> DataFrame:
     """Per model name: the highest complete version (ties: latest created_at, then greatest run_id).
 
     A run is complete when it has a row for every horizon, each with an
-    artifact path, and all with identical feature columns.
+    artifact path, and all with identical feature columns.  ``version`` pins one
+    version in place of the highest.
     """
     need = [int(h) for h in horizons]
     model_runs = model_runs.where(F.col("horizon_h").isin(need))
+    if version is not None:
+        model_runs = model_runs.where(F.col("version") == version)
     runs = model_runs.groupBy(*RUN).agg(
         F.sort_array(F.collect_set("horizon_h")).alias("_h"),
         F.count(F.lit(1)).alias("_rows"),
@@ -43,9 +46,9 @@ def resolve_model_run(model_runs: DataFrame, horizons=HORIZONS) -> DataFrame:
         F.size("feature_columns").alias("feature_count"))
 
 
-def chosen_rows(model_runs: DataFrame, model_name: str) -> DataFrame:
+def chosen_rows(model_runs: DataFrame, model_name: str, version: int | None = None) -> DataFrame:
     """The full registry rows of the run served for ``model_name``."""
-    chosen = resolve_model_run(model_runs).where(F.col("model_name") == model_name).select("artifact_id")
+    chosen = resolve_model_run(model_runs, version=version).where(F.col("model_name") == model_name).select("artifact_id")
     return model_runs.join(chosen, "artifact_id", "left_semi")
 
 
@@ -59,9 +62,9 @@ class LinearModel:
     coefficients: dict[int, list[tuple[str, float]]]
 
 
-def load_linear_model(model_runs: DataFrame, model_name: str) -> LinearModel:
+def load_linear_model(model_runs: DataFrame, model_name: str, version: int | None = None) -> LinearModel:
     """Fetch the chosen run's coefficients (a few hundred numbers) to build scoring expressions."""
-    rows = chosen_rows(model_runs, model_name).select("run_id", "horizon_h", "feature_columns", "intercept", "coefficients").collect()
+    rows = chosen_rows(model_runs, model_name, version).select("run_id", "horizon_h", "feature_columns", "intercept", "coefficients").collect()
     if not rows:
         raise LookupError(f"no complete run for model {model_name!r}")
     return LinearModel(

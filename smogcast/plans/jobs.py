@@ -561,12 +561,12 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tree ensembles, training and registration ----------------------------------------
 
-def _training(spark: SparkSession, root: str):
-    """Split, assembled and cached training rows."""
+def _training(spark: SparkSession, root: str, tuned: bool = False):
+    """Split, assembled and cached training rows, with validation rows for tuning."""
     from smogcast.ml.training import training_data
 
     b = _build(spark, root)
-    return training_data(b.table, b.feature_columns)
+    return training_data(b.table, b.feature_columns, tuned=tuned)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -594,7 +594,7 @@ def tune_on_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Per label: the setting with the lowest validation RMSE, refitted on all training rows, predicting test rows."""
     from smogcast.ml.training import tune_all, tuned_predictions
 
-    data = _training(spark, root)
+    data = _training(spark, root, tuned=True)
     return tuned_predictions(data, tune_all(data))
 
 
@@ -602,7 +602,7 @@ def train_horizon_models(spark: SparkSession, root: str) -> DataFrame:
     """Tuned model per label with test RMSE, MAE and R², and their plain mean."""
     from smogcast.ml.training import horizon_metrics, tune_all
 
-    return horizon_metrics(spark, tune_all(_training(spark, root)))
+    return horizon_metrics(spark, tune_all(_training(spark, root, tuned=True)))
 
 
 def save_model_run(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None,
@@ -610,7 +610,7 @@ def save_model_run(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_d
     """Train the horizon models, save them with features, labels, metrics, settings and time, and register the run."""
     from smogcast.ml.training import save_run, tune_all
 
-    data = _training(spark, root)
+    data = _training(spark, root, tuned=True)
     results = tune_all(data)
     base = run_dir or scratch_dir(spark, "model_runs")
     return save_run(spark, results, data.features, f"{base}/artifacts", registry_path or f"{base}/registry", now)
