@@ -65,6 +65,11 @@ def canonical_inputs(src: Sources, now: str | None = None) -> Inputs:
     )
 
 
+def latest_polls(rows: DataFrame) -> DataFrame:
+    """The snapshot ingested last for each series and time."""
+    return keep_first(rows, [KEY, TS], [F.col("ingested_at_utc").desc_nulls_last(), F.col("snapshot_id").desc_nulls_last()])
+
+
 def snapshot_rows(snapshots: DataFrame, weather: DataFrame, tolerance_hours: float = ASOF_TOLERANCE_HOURS,
                   latest_only: bool = False) -> DataFrame:
     """A: each accepted snapshot in history columns, null weather filled from the nearest weather hour.
@@ -73,7 +78,12 @@ def snapshot_rows(snapshots: DataFrame, weather: DataFrame, tolerance_hours: flo
     """
     rows = snapshots_as_history(snapshots)
     if latest_only:
-        rows = keep_first(rows, [KEY, TS], [F.col("ingested_at_utc").desc_nulls_last(), F.col("snapshot_id").desc_nulls_last()])
+        rows = latest_polls(rows)
+    return with_weather(rows, weather, tolerance_hours)
+
+
+def with_weather(rows: DataFrame, weather: DataFrame, tolerance_hours: float = ASOF_TOLERANCE_HOURS) -> DataFrame:
+    """Fills null weather of snapshot rows from the nearest weather hour."""
     filled = fill_from_nearest_weather(rows, weather, tolerance_hours=tolerance_hours)
     return filled.select("snapshot_id", KEY, TS, *POLLUTANTS, *WEATHER, "matched_timestamp", "ingested_at_utc")
 

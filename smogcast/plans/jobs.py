@@ -665,6 +665,18 @@ def stream_air_payload_upsert(spark: SparkSession, root: str, payload_dir: str |
     return stream.read_history(spark, table)
 
 
+def stream_snapshot_refresh(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Run the snapshot stream to completion over the landed polls; return the refreshed merged table."""
+    from smogcast.catalog import table_path
+    from smogcast.streaming import snapshot_refresh as stream
+
+    s = _src(spark, root)
+    base = base or scratch_dir(spark, "snapshot_stream")
+    stream.start_refresh_stream(spark, table_path(root, "snapshot_log"), s.stations, base).awaitTermination()
+    inputs = fp.canonical_inputs(s)
+    return stream.refreshed_table(spark, inputs.history, inputs.weather, base)
+
+
 # --- reports of what the jobs above leave out ----------------------------------------
 
 def split_omitted_series(spark: SparkSession, root: str) -> DataFrame:
