@@ -2,17 +2,19 @@
 
 1. Each text is sampled for seeds: of every 16 neighbouring runs of five words, the
    one with the least hash.  Texts that share 20 words in a row share a seed.
-2. Every seed is matched with its first appearance in the corpus, so a passage that
-   thousands of documents share gives one match for each of them, not one for each pair.
+2. Every seed, and every pair of neighbouring seeds, is matched with its first appearance
+   in the corpus, so a passage that thousands of documents share gives a few matches for
+   each of them, not one for each pair of documents.  A common phrase in a passage may
+   first stand in an unrelated document; the pairs still lead to the passage itself.
 3. In each document, the matches with one earlier document are chained where both
    texts move forward.  A Fenwick tree over positions in the earlier document finds the
    best chain to extend, less a cost for the words skipped.
-4. Chains are aligned word by word between their seeds.  Each seed carries short codes
-   of the words up to the next seed, so no text is read again.  Chains that touch are one
-   passage, as its parts may first appear in different documents.
+4. Chains are aligned word by word between their seeds, by codes of one byte a word.
+   Chains that touch are one passage, as its parts may first appear in different documents.
 
-All repeated passages of 50 words are reported.  A passage begins at its first seed, up
-to 15 words late, so the shortest ones reported have 35 words.  The document with the
+Repeated passages of 50 words are reported, save a few pieced together from stretches of
+12 to 20 words that each stood in another document before.  A passage begins at its first
+seed, up to 15 words late, so the shortest ones reported have 35 words.  The document with the
 smallest id keeps a passage and is named with it.  Repetition inside one document
 doesn't count.  Null texts have no words, and rows without an id are left out.
 """
@@ -20,7 +22,7 @@ doesn't count.  Null texts have no words, and rows without an id are left out.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.llm.shingles import hash_runs, hash_words, slices
+from smogcast.llm.shingles import BASE, hash_runs, hash_words, mix, slices
 
 SEED_WORDS = 5
 WINDOW = 16
@@ -58,31 +60,45 @@ def window_minima(ranks: np.ndarray) -> np.ndarray:
 
 
 def text_seeds(docs: DataFrame) -> DataFrame:
-    """(seed, doc_id, pos, codes): word position of each seed, and a byte for each word up to the next."""
+    """(seed, doc_id, pos, reach): word position of each seed and pair of seeds, and for how many words to compare texts."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = hash_words(part.column("text"))
                 runs, _ = hash_runs(words, SEED_WORDS)
-                codes = (words.hashes >> np.uint64(40)).astype(np.uint8).tobytes()
-                at, row, following = [], [], []
+                keys, at, reach, row = [np.zeros(0, np.uint64)], [], [], []
                 for i, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
                     own = start + window_minima(runs[start:max(start, end - SEED_WORDS + 1)])
                     # One seed stands for all of a word or phrase said over and over.
                     own = own[np.append(True, runs[own[1:]] != runs[own[:-1]])[:len(own)]]
-                    at.append(own)
-                    following.append(np.append(own[1:], end)[:len(own)])
-                    row.append(np.full(len(own), i))
-                at, row, following = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (at, row, following))
+                    stop = np.append(own[1:], end)[:len(own)]
+                    keys += [runs[own], mix(runs[own[:-1]] * np.uint64(BASE) + runs[own[1:]])]
+                    at += [own - start, own[:-1] - start]
+                    reach += [stop - own, stop[1:] - own[:-1]]
+                    row.append(np.full(len(own) + len(own[1:]), i))
+                at, reach, row = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (at, reach, row))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(runs[at].view(np.int64)), part.column("doc_id").take(pa.array(row)),
-                    pa.array((at - words.starts[row]).astype(np.int32)),
-                    pa.array([codes[a:b] for a, b in zip(at.tolist(), following.tolist())], pa.binary())],
-                    ["seed", "doc_id", "pos", "codes"])
+                    pa.array(np.concatenate(keys).view(np.int64)), part.column("doc_id").take(pa.array(row)),
+                    pa.array(at.astype(np.int32)), pa.array(reach.astype(np.int32))], ["seed", "doc_id", "pos", "reach"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        seeds, f"seed long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, pos int, reach int")
+
+
+def word_codes(docs: DataFrame) -> DataFrame:
+    """(doc_id, codes): a byte for each word."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = hash_words(part.column("text"))
+                codes = (words.hashes >> np.uint64(40)).astype(np.uint8).tobytes()
+                texts = [codes[a:b] for a, b in zip(words.starts.tolist(), words.starts[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "codes"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        seeds, f"seed long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, pos int, codes binary")
+        coded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, codes binary")
 
 
 class PrefixMaximum:
@@ -149,19 +165,24 @@ def aligned(a: bytes, b: bytes) -> tuple[int, int]:
     return row[-1], last
 
 
-def document_passages(rows: list[tuple]) -> list[tuple]:
+def document_passages(rows: Iterable[tuple]) -> list[tuple]:
     """(pos, n_words, first_doc_id, first_pos, matching share) of the passages of one document.
 
     ``rows`` are (pos, codes, first_doc_id, first_pos, first_codes) in order of pos.
     """
-    by_source = defaultdict(list)
-    for row in rows:
-        by_source[row[2]].append(row)
+    by_source = defaultdict(dict)
+    for row in rows:  # a seed and its pair may lead to the same place; the longer codes are kept
+        places = by_source[row[2]]
+        if (row[0], row[3]) not in places or len(places[row[0], row[3]][1]) < len(row[1]):
+            places[row[0], row[3]] = row
     pieces = []
-    for source, own in by_source.items():
-        for chain in chains([(r[0], r[3]) for r in own]):
+    for source, places in by_source.items():
+        own = list(places.values())
+        for chain in chains(list(places)):
             links = [own[i] for i in chain]
-            same = [aligned(r[1], r[4]) for r in links]
+            # Each link counts the words up to the next one.
+            same = [aligned(r[1][:s[0] - r[0]], r[4][:s[3] - r[3]]) for r, s in zip(links, links[1:])]
+            same.append(aligned(links[-1][1], links[-1][4]))
             start, end = links[0][0], links[-1][0] + same[-1][1]
             matching = sum(n for n, _ in same)
             if end - start >= CHAIN_WORDS and matching >= MATCHING_SHARE * (end - start):
@@ -184,16 +205,32 @@ def document_passages(rows: list[tuple]) -> list[tuple]:
     return out
 
 
+def own_codes(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Rows for ``document_passages`` from the codes of one document (pos -1), followed by its matches."""
+    texts = []
+    for _, pos, reach, first_doc_id, first_pos, codes in rows:
+        if pos < 0:
+            texts.append(codes)
+            continue
+        for text in texts:  # more than one if an id is used twice
+            if text[pos:pos + SEED_WORDS] == codes[:SEED_WORDS]:
+                yield pos, text[pos:pos + reach], first_doc_id, first_pos, codes
+                break
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, pos, n_words, first_doc_id, first_pos, matching) for passages that an earlier document has."""
-    seeds = text_seeds(docs.where("doc_id is not null"))
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "pos", "codes")).alias("first"), F.max("doc_id").alias("last"))
+    docs = docs.where("doc_id is not null")
+    seeds, codes = text_seeds(docs), word_codes(docs)
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "pos", "reach")).alias("first"), F.max("doc_id").alias("last"))
              .where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_doc_id"),
-                                                  F.col("first.pos").alias("first_pos"), F.col("first.codes").alias("first_codes")))
+                                                  F.col("first.pos").alias("first_pos"), F.col("first.reach").alias("first_reach")))
     matches = seeds.join(first, "seed").where("doc_id > first_doc_id").drop("seed")
+    coded = matches.join(codes.withColumnRenamed("doc_id", "first_doc_id"), "first_doc_id").withColumn(
+        "codes", F.substring("codes", F.col("first_pos") + 1, F.col("first_reach")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "pos", "n_words", "first_doc_id", "first_pos", "matching"]
-    columns = ["doc_id", "pos", "codes", "first_doc_id", "first_pos", "first_codes"]
+    columns = ["doc_id", "pos", "reach", "first_doc_id", "first_pos", "codes"]
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
@@ -207,14 +244,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
         out = []
         for doc_id, own in groupby(rows(), key=itemgetter(0)):
-            out += [(doc_id, *p) for p in document_passages([r[1:] for r in own])]
+            out += [(doc_id, *p) for p in document_passages(own_codes(own))]
             if len(out) > 5000:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema)
                 out = []
         if out:
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema)
 
-    by_doc = matches.select(*columns).repartition("doc_id").sortWithinPartitions("doc_id", "pos", "first_doc_id", "first_pos")
+    # The codes of the document itself come before its matches.
+    own = codes.selectExpr("doc_id", "-1 pos", "0 reach", "doc_id first_doc_id", "0 first_pos", "codes")
+    by_doc = (own.unionByName(coded.select(*columns)).repartition("doc_id")
+              .sortWithinPartitions("doc_id", "pos", "first_doc_id", "first_pos"))
     return by_doc.mapInArrow(passages, f"doc_id {kind}, pos int, n_words int, first_doc_id {kind}, first_pos int, matching double")
 
 

@@ -80,6 +80,19 @@ def test_repeated_passages_are_found(spark):
     assert all(r.first_doc_id < r.doc_id and r.n_words >= 35 for r in got)
 
 
+def test_passages_of_phrases_that_stood_elsewhere(spark):
+    rnd = random.Random(8)
+    rows, copies = [], set()
+    for k in range(0, 1000, 10):
+        shared = words(rnd, 60)
+        rows += [(k + i, words(rnd, 20) + shared[a:a + 8] + words(rnd, 20)) for i, a in enumerate(range(0, 60, 16))]
+        rows += [(k + i, words(rnd, rnd.randrange(60)) + shared + words(rnd, rnd.randrange(60))) for i in (5, 6)]
+        copies.add(k + 6)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = passages.repeated_passages(table).collect()
+    assert {r.doc_id for r in got} >= copies
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rnd = random.Random(6)
     items = [(i, " ".join(words(rnd, rnd.choice([15, 30, 60])))) for i in range(8)] + [(8, None), (9, "too short"), (None, "x " * 9)]
