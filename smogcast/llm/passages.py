@@ -10,6 +10,7 @@
    texts move forward.  A Fenwick tree over positions in the earlier document finds the
    best chain to extend, less a cost for the words skipped.
 4. Chains are aligned word by word between their seeds, by codes of one byte a word.
+   Each match reaches at least 20 words past its last seed, and so to the passage's end.
    Chains that touch are one passage, as its parts may first appear in different documents.
 
 Repeated passages of 50 words are reported, save a few pieced together from stretches of
@@ -72,7 +73,8 @@ def text_seeds(docs: DataFrame) -> DataFrame:
                     own = start + window_minima(runs[start:max(start, end - SEED_WORDS + 1)])
                     # One seed stands for all of a word or phrase said over and over.
                     own = own[np.append(True, runs[own[1:]] != runs[own[:-1]])[:len(own)]]
-                    stop = np.append(own[1:], end)[:len(own)]
+                    # The last seed of a passage may stand this far before its end.
+                    stop = np.maximum(np.append(own[1:], end)[:len(own)], np.minimum(own + WINDOW + SEED_WORDS - 1, end))
                     keys += [runs[own], mix(runs[own[:-1]] * np.uint64(BASE) + runs[own[1:]])]
                     at += [own - start, own[:-1] - start]
                     reach += [stop - own, stop[1:] - own[:-1]]

@@ -93,6 +93,17 @@ def test_passages_of_phrases_that_stood_elsewhere(spark):
     assert {r.doc_id for r in got} >= copies
 
 
+def test_passages_of_fifty_words_are_found_wherever_they_end(spark):
+    rnd = random.Random(9)
+    rows = []
+    for k in range(300):
+        shared = words(rnd, 50 + k % 11)
+        rows += [(2 * k + i, " ".join(words(rnd, rnd.randrange(60)) + shared + words(rnd, 1 + rnd.randrange(60)))) for i in (0, 1)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(1, 600, 2))
+    assert all(r.first_doc_id == r.doc_id - 1 and 35 <= r.n_words for r in got)
+
+
 def test_benchmark_items_inside_long_documents(spark):
     rnd = random.Random(6)
     items = [(i, " ".join(words(rnd, rnd.choice([15, 30, 60])))) for i in range(8)] + [(8, None), (9, "too short"), (None, "x " * 9)]
