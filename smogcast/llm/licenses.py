@@ -6,6 +6,10 @@ template, a passage can reach a threshold t only if it has between t/(2-t) n and
 (2-t)/t n pairs, and at least t/(2-t) n of them must be the template's: templates
 that fail these bounds are dropped before any passage is compared.
 
+Notices of related licences differ in a few words only, such as a version number,
+"Lesser" or "ShareAlike".  A passage must have the words that tell its licence from
+the others, however similar it is to the template.
+
 Null and empty texts have no notices.  Where notices overlap, the most similar one
 is kept, then the longer template, then the one listed first.
 """
@@ -20,36 +24,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+GNU_VERSIONS = ["GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def gnu_notices(name: str) -> list[str]:
+    family, version = name.split("-")
+    number = version.removesuffix(".0")
+    kinds = [GNU[family]] + ["Library General"] * (name == "LGPL-2.0")
+    return [notice for kind in kinds for notice in (
+        f"This work is licensed under the GNU {kind} Public License, version {number}.",
+        f"This {'library' if family == 'LGPL' else 'program'} is free software: you can redistribute it and/or modify it under the "
+        f"terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {number} of the "
+        "License, or (at your option) any later version.")]
+
+
+BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization."
+)
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+ZERO_BSD = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 # Notices as projects print them in files and at the foot of pages.
 TEMPLATES = {
     "all-rights-reserved": ["All rights reserved."],
+    "0BSD": [f"{ZERO_BSD}."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
-        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-        "distribution.",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
-    ],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-        "provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": [BSD_2],
+    "BSD-3-Clause": [f"{BSD_2} 3. {BSD_ENDORSEMENT}"],
+    "BSD-4-Clause": [f"{BSD_2} 3. {BSD_ADVERTISING} 4. {BSD_ENDORSEMENT}"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    **{f"CC-{code}-{version}": [
+        f"Licensed under CC {code} {version}.", f"This work is licensed under a Creative Commons {title} {version} {kind} License."]
+       for code, title in CREATIVE_COMMONS.items() for version, kind in CREATIVE_COMMONS_VERSIONS.items()},
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is marked with CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    **{name: gnu_notices(name) for name in GNU_VERSIONS},
+    "ISC": [f"{ZERO_BSD}, provided that the above copyright notice and this permission notice appear in all copies."],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -58,6 +94,57 @@ TEMPLATES = {
         "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
         "this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
+    "MPL-1.1": [
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions",
+    ],
+}
+
+
+def creative_commons_words(code: str, version: str) -> str:
+    """Pattern of a licence's short or long name and version."""
+    titles = {"BY": "attribution", "SA": "share ?alike", "ND": "no ?deriv(?:ative)?s?(?: works)?", "NC": "non ?commercial"}
+    parts = code.split("-")
+    return rf"\b(?:{' '.join(parts).lower()}|{' '.join(titles[p] for p in parts)}) {version.replace('.', ' ')}\b"
+
+
+# Words that a passage must have, as patterns over its lower-case words and, after a bar, the ten words that follow it.
+DISTINCTIVE = {
+    "0BSD": r"^(?!.*\| provided that)",
+    "Apache-2.0": r"\bapache license [^|]*\b2\b",
+    "BSD-2-Clause": r"^(?!.*(?:neither the name|the names? of|all advertising))",
+    "BSD-3-Clause": r"^(?!.*all advertising).*\bendorse\b",
+    "BSD-4-Clause": r"\ball advertising\b",
+    "BSL-1.0": r"\bboost\b",
+    **{f"CC-{code}-{version}": creative_commons_words(code, version) for code in CREATIVE_COMMONS for version in CREATIVE_COMMONS_VERSIONS},
+    "CC0-1.0": r"\bcc0 1 0\b|\bwaived\b",
+    "EPL-1.0": r"\beclipse public license (?:v|version )?1\b",
+    "EPL-2.0": r"\beclipse public license (?:v|version )?2\b",
+    "GPL-1.0": r"\bgnu general [^|]*\bversion 1\b",
+    "GPL-2.0": r"\bgnu general [^|]*\bversion 2\b",
+    "GPL-3.0": r"\bgnu general [^|]*\bversion 3\b",
+    "LGPL-2.0": r"\bgnu (?:lesser|library) [^|]*\bversion 2\b(?! (?:\| )?1\b)",
+    "LGPL-2.1": r"\bgnu lesser [^|]*\bversion 2 1\b",
+    "LGPL-3.0": r"\bgnu lesser [^|]*\bversion 3\b",
+    "AGPL-3.0": r"\bgnu affero [^|]*\bversion 3\b",
+    "MIT": r"\bmit\b|\bpermission\b",
+    "MPL-1.1": r"\bmozilla [^|]*\b1 1\b",
+    "MPL-2.0": r"\bmozilla [^|]*\b2 0\b",
 }
 SIMILARITY = 0.8
 WORD = re.compile(r"[^\W_]+")
@@ -76,7 +163,11 @@ class LicenseFinder:
             for notice in notices:
                 words = words_of(notice)
                 self.templates.append((name, Counter(zip(words, words[1:]))))
-        self.pairs = {pair for _, counts in self.templates for pair in counts}
+        self.distinctive = {name: re.compile(DISTINCTIVE.get(name, "")) for name in templates}
+        self.pairs: dict[tuple[str, str], list[int]] = {}
+        for rank, (_, counts) in enumerate(self.templates):
+            for pair in counts:
+                self.pairs.setdefault(pair, []).append(rank)
         self.first_words = {a for a, _ in self.pairs}
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
@@ -86,10 +177,14 @@ class LicenseFinder:
         hits = [i for i, w in enumerate(words[:-1]) if w in first and (w, words[i + 1]) in pairs]
         if not hits:
             return []
+        by_template: dict[int, list[int]] = {}
+        for i in hits:
+            for rank in pairs[words[i], words[i + 1]]:
+                by_template.setdefault(rank, []).append(i)
         found = []
-        for rank, (name, counts) in enumerate(self.templates):
-            own = [i for i in hits if (words[i], words[i + 1]) in counts]
-            for score, start, end in self.passages(words, own, counts):
+        for rank, own in by_template.items():
+            name, counts = self.templates[rank]
+            for score, start, end in self.passages(words, own, counts, self.distinctive[name]):
                 found.append((-score, -sum(counts.values()), rank, start, end, name))
         kept: list[tuple[int, int, str, float]] = []
         for score, _, _, start, end, name in sorted(found):
@@ -103,7 +198,7 @@ class LicenseFinder:
             at = [m.span() for m in WORD.finditer(text.lower())]
         return [(name, score, at[a][0], at[b - 1][1]) for a, b, name, score in sorted(kept)]
 
-    def passages(self, words: list[str], own: list[int], counts: Counter) -> list[tuple[float, int, int]]:
+    def passages(self, words: list[str], own: list[int], counts: Counter, distinctive: re.Pattern) -> list[tuple[float, int, int]]:
         """The most similar passages, which don't overlap, as (similarity, first word, end)."""
         n, t = sum(counts.values()), self.similarity
         least, most = t / (2 - t) * n, (2 - t) / t * n
@@ -119,7 +214,7 @@ class LicenseFinder:
                     left[pair] -= 1
                     shared += 1
                     best = max(best, (2 * shared / (n + i - start + 1), start, i + 2))
-            if best[0] < t:
+            if best[0] < t or not distinctive.search(" ".join([*words[start:best[2]], "|", *words[best[2]:best[2] + 10]])):
                 continue
             if out and start < out[-1][2]:
                 out[-1] = max(out[-1], best, key=lambda x: x[0])
