@@ -3,7 +3,8 @@
 A rule such as ``example.net/en/`` fits its host and all subdomains if the path
 starts with the rule's path; the longest fitting rule decides.  The other URLs are
 judged by gradient-boosted trees on lexical features, trained on URLs whose verdict
-is known.  Null URLs and those without ``://`` have an empty host and path.
+is known.  The trees are fitted to a bounded sample; the shares of blocked URLs by host
+suffix, which are among the features, count all of them.  Null URLs and those without ``://`` have an empty host and path.
 """
 
 from __future__ import annotations
@@ -70,44 +71,44 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 
 class UrlModel:
-    """Boosted trees with the suffix statistics of their training URLs."""
+    """Boosted trees with the suffix statistics of all labelled URLs."""
 
     def __init__(self, labelled: DataFrame, max_urls: int = TRAINING_URLS, rounds: int = 10, depth: int = 3):
         """``labelled`` has url, host, path and blocked (0 or 1).
 
-        At most ``max_urls`` distinct URLs are used, chosen by a hash of the URL.
+        The trees are fitted to at most ``max_urls`` distinct URLs, chosen by a hash of the URL.
         """
         rows = (labelled.where("blocked is not null and url is not null").groupBy("url")
-                .agg(*[F.max(c).alias(c) for c in ("host", "path", "blocked")])
-                .orderBy(F.xxhash64("url"), "url").limit(max_urls))
+                .agg(*[F.max(c).alias(c) for c in ("host", "path", "blocked")]))
+        share = rows.agg(F.avg("blocked")).first()[0]
+        self.prior = share if share is not None else 0.0
+        self.rates = {c: self.block_rates(lexical_features(rows), c) for c in ("suffix1", "suffix2")}
+        sample = self.with_rates(lexical_features(rows.orderBy(F.xxhash64("url"), "url").limit(max_urls))).select("blocked", *FEATURES)
         # The bounded sample goes through the driver once, so every round trains on the same rows.
-        sample = labelled.sparkSession.createDataFrame(rows.collect(), rows.schema).coalesce(1)
-        known = lexical_features(sample)
-        stats = known.groupBy().agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
-        self.prior = stats[0] if stats[0] is not None else 0.0
-        self.rates = {c: self.block_rates(known, c) for c in ("suffix1", "suffix2")}
+        known = sorted(sample.collect())
         self.trees = None
-        if stats[0] is not None and stats[1] != stats[2]:
+        if len({r.blocked for r in known}) > 1:
             trees = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=depth, seed=1)
-            self.trees = trees.fit(self.assembled(known))
+            self.trees = trees.fit(self.assembled(labelled.sparkSession.createDataFrame(known, sample.schema).coalesce(1)))
 
-    def block_rates(self, known: DataFrame, suffix: str) -> dict[str, float]:
-        """Share of blocked URLs by suffix, drawn towards the overall share; at most one entry for each training URL."""
+    def block_rates(self, known: DataFrame, suffix: str) -> DataFrame:
+        """Share of blocked URLs by suffix, drawn towards the overall share."""
         rate = (F.sum("blocked") + self.prior * PRIOR_WEIGHT) / (F.count("*") + PRIOR_WEIGHT)
-        return {s: r for s, r in known.groupBy(suffix).agg(rate).collect()}
+        return known.groupBy(suffix).agg(rate.alias(f"{suffix}_rate"))
 
-    def assembled(self, urls: DataFrame) -> DataFrame:
-        spark = urls.sparkSession
+    def with_rates(self, urls: DataFrame) -> DataFrame:
         for suffix, rates in self.rates.items():
-            table = spark.createDataFrame(list(rates.items()), f"{suffix} string, {suffix}_rate double")
-            urls = urls.join(table, suffix, "left").fillna(self.prior, [f"{suffix}_rate"])
+            urls = urls.join(rates, suffix, "left").fillna(self.prior, [f"{suffix}_rate"])
+        return urls
+
+    def assembled(self, urls: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls)
 
     def block_probability(self, urls: DataFrame) -> DataFrame:
         """Adds ``p_block`` to rows with url, host and path; the overall share if only one class was seen."""
         if self.trees is None:
             return urls.withColumn("p_block", F.lit(float(self.prior)))
-        scored = self.trees.transform(self.assembled(lexical_features(urls)))
+        scored = self.trees.transform(self.assembled(self.with_rates(lexical_features(urls))))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("p_block"))
 
 

@@ -153,6 +153,15 @@ def test_url_rules_and_model(spark):
     assert (judged[2].host, judged[2].path, judged[0].host) == ("example.net", "/en/x", "")
 
 
+def test_suffix_shares_count_all_labelled_urls(spark):
+    # Made-up addresses: every URL of a shop is blocked.
+    urls = [f"http://{kind}{i % 9}.{kind}/{i}" for i in range(90) for kind in ("shop", "news")]
+    labelled = spark.createDataFrame([(u, *parts(u), int("shop" in u)) for u in urls], "url string, host string, path string, blocked int")
+    model = url_filter.UrlModel(labelled, max_urls=6)
+    shares = {r.suffix2: r.suffix2_rate for r in model.rates["suffix2"].collect()}
+    assert shares == {f"{kind}{i}.{kind}": pytest.approx((10 * (kind == "shop") + 2.5) / 15) for i in range(9) for kind in ("shop", "news")}
+
+
 def parts(url):
     host, slash, path = url.split("://")[1].partition("/")
     return host, slash + path.partition("?")[0]
