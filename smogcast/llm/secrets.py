@@ -5,7 +5,8 @@ hexadecimal strings.  Beside them, the assignments of source code and configurat
 are read as pairs of a name and a literal: quoted strings, joined strings, bare values
 and references to names that were given a literal earlier.  Each literal is scored by
 the words of the name it ends up in and by its own characters.  A constant that flows
-into a sensitive name is reported where its literal stands.
+into a sensitive name is reported where its literal stands.  In ``name: type = literal``
+the name before the colon gets the literal.
 
 Offsets count code points.  Null texts are empty; they have no secrets.
 """
@@ -31,6 +32,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 OPERATOR = re.compile(r":=|=>|[:=]")
 TARGET = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*\Z""", re.ASCII)
 NAME_REACH = 80
+# A type and the equals sign after it, as in ``: Optional[str] =`` or ``: &'static str =``.
+TYPE = r"(?:&(?:'\w+[ \t]+)?)?[A-Za-z_][\w.]*(?:\[[^\n=:;\"]{0,80}\]|<[^\n=:;\"]{0,80}>)*\??"
+ANNOTATION = re.compile(rf"""[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE})*(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))(?=[ \t]*\S)""", re.ASCII)
 STRING = re.compile(r'"((?:[^"\\\n]|\\.)*)"|\'((?:[^\'\\\n]|\\.)*)\'')
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?", re.ASCII)
 BARE = re.compile(r"[^\s\"'`,;(){}\[\]<>$][^\s\"'`,;(){}\[\]<>]*")
@@ -79,12 +83,17 @@ def assignments(text: str) -> list[tuple[str, list[tuple[str, int, int]]]]:
     A reference to a name seen before stands for that name's literals.
     """
     constants: dict[str, list[tuple[str, int, int]]] = {}
-    out = []
+    out, begin = [], 0
     for op in OPERATOR.finditer(text):
+        if op.start() < begin:  # the equals sign after a type
+            continue
         name = TARGET.search(text, max(0, op.start() - NAME_REACH), op.start())
         if not name:
             continue
-        at, literals = GAP.match(text, op.end()).end(), []
+        begin = op.end()
+        if op[0] == ":" and (annotation := ANNOTATION.match(text, begin)):
+            begin = annotation.end()
+        at, literals = GAP.match(text, begin).end(), []
         while True:
             if m := STRING.match(text, at):
                 group = 1 if m[1] is not None else 2
