@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from smogcast.catalog import Sources
 from smogcast.constants import ENSEMBLE_MODEL, HORIZONS, KEY, LINEAR_MODEL, TARGETS, TS
 from smogcast.functions.calendar import calendar_parts, cyclical_parts
-from smogcast.ml import linear
+from smogcast.ml import linear, training
 from smogcast.ml.registry import load_importances, load_linear_model, resolve_model_run as resolve_runs
 from smogcast.ml.registry import select_best_model as rank_runs
 from smogcast.ml.scoring import labelled_scores, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
@@ -26,7 +26,7 @@ from smogcast.operators.align import join_covariates as join_cov, latest_row as
 from smogcast.operators.splits import chronological_split as chrono, validation_split as valsplit
 from smogcast.plans import features as fp
 from smogcast.plans import forecast as fc
-from smogcast.schemas import HISTORY
+from smogcast.schemas import HISTORY, MODEL_RUNS
 from smogcast.session import durable, ensure_utc, scratch_dir
 from smogcast.sources import history as hist
 from smogcast.sources import payloads as pl
@@ -561,59 +561,45 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tree ensembles, training and registration ----------------------------------------
 
-def _training(spark: SparkSession, root: str, tuned: bool = False):
-    """Split, assembled and cached training rows, with validation rows for tuning."""
-    from smogcast.ml.training import training_data
-
+def _training(spark: SparkSession, root: str, tuned: bool = False) -> training.TrainingData:
+    """Split training rows, with validation rows for tuning."""
     b = _build(spark, root)
-    return training_data(b.table, b.feature_columns, tuned=tuned)
+    return training.training_data(b.table, b.feature_columns, tuned=tuned)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Test error of the three boosting settings per horizon label, fitted on the chronological training rows."""
-    from smogcast.ml.training import boosted_grid_report
-
-    return boosted_grid_report(_training(spark, root))
+    return training.boosted_grid_report(_training(spark, root))
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Test error and top importances of a 50-tree, depth-20 forest (all features per split) per label."""
-    from smogcast.ml.training import forest_report
-
-    return forest_report(_training(spark, root))
+    return training.forest_report(_training(spark, root))
 
 
 def voting_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Test-row predictions of the boosted + forest vote per label."""
-    from smogcast.ml.training import voting_predictions
-
-    return voting_predictions(_training(spark, root))
+    return training.voting_predictions(_training(spark, root))
 
 
 def tune_on_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Per label: the setting with the lowest validation RMSE, refitted on all training rows, predicting test rows."""
-    from smogcast.ml.training import tune_all, tuned_predictions
-
     data = _training(spark, root, tuned=True)
-    return tuned_predictions(data, tune_all(data))
+    return training.tuned_predictions(data, training.tune(data))
 
 
 def train_horizon_models(spark: SparkSession, root: str) -> DataFrame:
     """Tuned model per label with test RMSE, MAE and R², and their plain mean."""
-    from smogcast.ml.training import horizon_metrics, tune_all
-
-    return horizon_metrics(spark, tune_all(_training(spark, root, tuned=True)))
+    data = _training(spark, root, tuned=True)
+    return training.horizon_metrics(data, training.tune(data))
 
 
 def save_model_run(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None,
                    registry_path: str | None = None) -> DataFrame:
     """Train the horizon models, save them with features, labels, metrics, settings and time, and register the run."""
-    from smogcast.ml.training import save_run, tune_all
-
     data = _training(spark, root, tuned=True)
-    results = tune_all(data)
     base = run_dir or scratch_dir(spark, "model_runs")
-    return save_run(spark, results, data.features, f"{base}/artifacts", registry_path or f"{base}/registry", now)
+    return training.save_run(data, training.tune(data), f"{base}/artifacts", registry_path or f"{base}/registry", now)
 
 
 def train_and_register(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None) -> DataFrame:
@@ -626,12 +612,26 @@ def train_and_register(spark: SparkSession, root: str, now: str = DEFAULT_NOW, r
     registry_path = f"{base}/registry"
     _src(spark, root).model_runs.write.mode("overwrite").parquet(registry_path)
     saved = save_model_run(spark, root, now, run_dir=base, registry_path=registry_path)
-    from smogcast.schemas import MODEL_RUNS
-
     ranked = rank_runs(spark.read.schema(MODEL_RUNS).parquet(registry_path))
     return saved.join(ranked.select("run_id", "overall_test_rmse", "rank"), "run_id", "left")
 
 
+def serve_saved_ensemble(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None,
+                         version: int | None = None) -> DataFrame:
+    """Train, save and register the horizon ensembles, load a registered version and forecast with it.
+
+    All feature rows that aren't training rows are scored, each location's newest
+    included.  The highest complete version serves unless ``version`` pins another.
+    """
+    b = _build(spark, root, now)
+    data = training.training_data(b.table, b.feature_columns, tuned=True)
+    base = run_dir or scratch_dir(spark, "served_runs")
+    training.save_run(data, training.tune(data), f"{base}/artifacts", f"{base}/registry", now)
+    asked = b.table.join(chrono(b.table).where("split = 'train'").select(KEY, TS), [KEY, TS], "left_anti")
+    runs = spark.read.schema(MODEL_RUNS).parquet(f"{base}/registry")
+    return training.score_saved_run(asked, runs, version=version).drop("reason")
+
+
 def fit_mlp_per_series(spark: SparkSession, root: str) -> DataFrame:
     """A 128-64 ReLU three-output network per location on its chronological training rows."""
     from smogcast.ml.mlp import fit_per_series
