@@ -6,7 +6,9 @@ atomic per job commit; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import json
 import re
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +53,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 # --- versioned feature table ---------------------------------------------------------
+#
+# A version's folder v=<n> holds the parts that it wrote (rows of one month, or of some
+# keys where rows have no time) and a manifest: for each part, the version whose files
+# hold it.  So an upsert writes only the parts that new rows fall into.
 
 _VERSION = re.compile(r"^v=(\d+)$")
+PART, WRITTEN = "part", "written_by"
+KEY_PARTS, TASKS_PER_PART = 16, 8
 
 
 def file_system(spark: SparkSession, path: str):
@@ -62,17 +70,26 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file; False if it exists, also where another run was faster."""
+    fs, p = file_system(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        fs.create(p, False).close()
+        return True
+    except Exception:
+        if fs.exists(p):
+            return False
+        raise
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        m = _VERSION.match(name)
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    found = [(status.getPath(), _VERSION.match(status.getPath().getName())) for status in fs.listStatus(p)]
+    return sorted(int(m.group(1)) for folder, m in found if m and fs.exists(folder.suffix("/manifest.json")))
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -84,12 +101,37 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v={version}"
 
 
+def _manifest(spark: SparkSession, path: str, version: int) -> tuple[dict[str, int], T.StructType]:
+    """The version that wrote each part, and the table's columns."""
+    text = spark.read.text(f"{version_path(path, version)}/manifest.json", wholetext=True).first()[0]
+    found = json.loads(text)
+    return found["parts"], T.StructType.fromJson(found["columns"])
+
+
+def _commit(spark: SparkSession, path: str, version: int, parts: dict[str, int], columns: T.StructType) -> None:
+    """The manifest appears whole, by renaming it, and makes the version readable."""
+    fs, draft = file_system(spark, f"{version_path(path, version)}/_draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(json.dumps({"parts": parts, "columns": columns.jsonValue()}), "utf-8"))
+    out.close()
+    fs.rename(draft, file_system(spark, f"{version_path(path, version)}/manifest.json")[1])
+
+
+def _read_parts(spark: SparkSession, path: str, parts: dict[str, int], columns: T.StructType) -> DataFrame:
+    folders = [f"{version_path(path, v)}/{PART}={part}" for part, v in sorted(parts.items())]
+    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
+
+
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """A committed version of the table (the latest when ``version`` is None)."""
+    """A committed version of the table (the latest when ``version`` is None).
+
+    ``origin`` is 'new' for the rows that this version brought and 'kept' for the others.
+    """
     v = latest_version(spark, path) if version is None else version
-    if v is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(version_path(path, v))
+    if v is None or v not in _versions(spark, path):
+        raise FileNotFoundError(f"no committed version under {path}" if v is None else f"no committed version {v} under {path}")
+    rows = _read_parts(spark, path, *_manifest(spark, path, v))
+    return rows.withColumn("origin", F.when(F.col(WRITTEN) == v, "new").otherwise("kept")).drop(WRITTEN)
 
 
 def read_features(spark: SparkSession, path: str, version: int, local: DataFrame | None = None) -> DataFrame:
@@ -109,22 +151,30 @@ def read_features(spark: SparkSession, path: str, version: int, local: DataFrame
     return table.withColumn("feature_source", F.lit(source))
 
 
-def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str],
-                   origin_col: str = "origin") -> int:
-    """Write ``new_rows`` plus the previous version's rows whose key is not among them as the next version.
+def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str]) -> int:
+    """Publish ``new_rows``, plus the previous version's rows whose key is not among them, as the next version.
 
-    Earlier versions stay readable; the table is created when absent.  New
-    rows are tagged 'new' and carried rows 'kept'.  Reapplying the same rows
-    yields the same content.
+    Only parts that new rows fall into are written; the others stay where they are.
+    Earlier versions stay readable; the table is created when absent.  Reapplying the
+    same rows yields the same content.  If another run publishes a version in the
+    meantime, the rows are merged again, on top of it.
     """
-    prev = latest_version(spark, path)
-    tagged = new_rows.drop(origin_col).withColumn(origin_col, F.lit("new"))
-    if prev is None:
-        merged = tagged
-    else:
-        old = read_version(spark, path, prev).drop(origin_col)
-        kept = old.join(new_rows.select(*keys), keys, "left_anti").withColumn(origin_col, F.lit("kept"))
-        merged = tagged.unionByName(kept, allowMissingColumns=True)
-    nxt = (prev or 0) + 1
-    write_keyed(merged, version_path(path, nxt), keys)
-    return nxt
+    new_rows = new_rows.drop("origin")
+    part = F.date_format(TS, "yyyy-MM") if TS in keys else F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("string")
+    placed = new_rows.withColumn(PART, F.coalesce(part, F.lit("none")))
+    touched = [r[PART] for r in placed.select(PART).distinct().collect()]
+    while True:
+        prev = latest_version(spark, path)
+        version = next(v for v in count((prev or 0) + 1) if create_once(spark, f"{version_path(path, v)}/_claim"))
+        parts, columns = _manifest(spark, path, prev) if prev else ({}, T.StructType())
+        merged = placed.withColumn(WRITTEN, F.lit(version))
+        known = set(columns.names)
+        columns = T.StructType([*columns, *(f for f in merged.drop(PART).schema if f.name not in known)])
+        if shared := {p: v for p, v in parts.items() if p in touched}:
+            old = _read_parts(spark, path, shared, columns).join(new_rows.select(*keys), keys, "left_anti")
+            merged = merged.unionByName(old.withColumn(PART, F.coalesce(part, F.lit("none"))), allowMissingColumns=True)
+        dealt = merged.repartition(PART, F.pmod(F.xxhash64(keys[0]), F.lit(TASKS_PER_PART)))
+        dealt.sortWithinPartitions(PART, *keys).write.mode("append").partitionBy(PART).parquet(version_path(path, version))
+        if latest_version(spark, path) == prev:
+            _commit(spark, path, version, parts | dict.fromkeys(touched, version), columns)
+            return version

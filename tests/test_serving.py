@@ -108,3 +108,31 @@ def test_upsert_keeps_other_rows(spark, tmp_path):
         found = {(r.series_id, r.x, r.origin) for r in sinks.read_version(spark, path).collect()}
         assert found == {("a", 1, "kept"), ("b", 2, "new"), ("c", 2, "new")}
     assert sinks.read_version(spark, path, 1).count() == 2
+
+
+def test_upserts_write_only_the_months_they_touch(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "series_id string, timestamp timestamp, x int"
+    march = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    sinks.upsert_version(spark, path, spark.createDataFrame([("a", at(1), 1), ("b", at(2), 1), ("a", march, 1)], schema), ["series_id", "timestamp"])
+    changes = spark.createDataFrame([("a", march, 2, "n")], schema + ", note string")
+    assert sinks.upsert_version(spark, path, changes, ["series_id", "timestamp"]) == 2
+    assert [p.name for p in (tmp_path / "table" / "v=2").glob("part=*")] == ["part=2024-03"]
+    new = {(r.series_id, r.timestamp.month, r.x, r.note, r.origin) for r in sinks.read_version(spark, path).collect()}
+    assert new == {("a", 1, 1, None, "kept"), ("b", 1, 1, None, "kept"), ("a", 3, 2, "n", "new")}
+    assert {r.x for r in sinks.read_version(spark, path, 1).collect()} == {1}
+
+
+def test_a_version_published_meanwhile_is_merged(spark, tmp_path, monkeypatch):
+    path, schema, latest = str(tmp_path / "table"), "series_id string, x int", sinks.latest_version
+    looks = []
+
+    def look(*args):
+        looks.append(1)
+        if len(looks) == 2:  # another run publishes between this one's first look and its second
+            monkeypatch.setattr(sinks, "latest_version", latest)
+            sinks.upsert_version(spark, path, spark.createDataFrame([("a", 1), ("b", 1)], schema), ["series_id"])
+        return latest(*args)
+
+    monkeypatch.setattr(sinks, "latest_version", look)
+    assert sinks.upsert_version(spark, path, spark.createDataFrame([("a", 2)], schema), ["series_id"]) == 3
+    assert {(r.series_id, r.x) for r in sinks.read_version(spark, path).collect()} == {("a", 2), ("b", 1)}
