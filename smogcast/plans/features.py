@@ -126,7 +126,7 @@ def forecast_injection(filled: DataFrame, forecasts: DataFrame, now: str,
         KEY, F.col("t0").alias(TS), "horizon_h", "issued_at", "matched_timestamp", *WEATHER)
 
 
-def _apply_injection(df: DataFrame, injection: DataFrame, horizons=HORIZONS) -> DataFrame:
+def apply_injection(df: DataFrame, injection: DataFrame, horizons=HORIZONS) -> DataFrame:
     wide = injection.where(F.col("matched_timestamp").isNotNull()).groupBy(KEY, TS).agg(*[
         F.first(F.when(F.col("horizon_h") == h, F.struct(*WEATHER)), ignorenulls=True).alias(f"_inj_{h}")
         for h in horizons])
@@ -168,6 +168,11 @@ def precipitation_dropped(filled: DataFrame, threshold: float = PRECIPITATION_ST
     return std is None or std <= threshold
 
 
+def complete_rows(derived: DataFrame, features: list[str]) -> DataFrame:
+    """The table's columns, of rows that have every input."""
+    return derived.select(KEY, TS, *features, *TARGETS).dropna(subset=features)
+
+
 @dataclass
 class FeatureBuild:
     merged: DataFrame
@@ -199,8 +204,8 @@ def build_feature_table(inp: Inputs, now: str, drop_precipitation: bool | None =
     report = input_quality_gate(merged)
     filled = materialize(filled_table(merged, report), "filled")
     injection = forecast_injection(filled, inp.forecasts, now)
-    derived = _apply_injection(derived_features(filled, inp.stations), injection)
+    derived = apply_injection(derived_features(filled, inp.stations), injection)
     dropped = precipitation_dropped(filled) if drop_precipitation is None else drop_precipitation
     feats = feature_columns(with_precipitation=not dropped)
-    table = materialize(derived.select(KEY, TS, *feats, *TARGETS).dropna(subset=feats), "features")
+    table = materialize(complete_rows(derived, feats), "features")
     return FeatureBuild(merged, report, filled, injection, table, feats, dropped)

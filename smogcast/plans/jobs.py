@@ -677,6 +677,20 @@ def stream_snapshot_refresh(spark: SparkSession, root: str, base: str | None = N
     return stream.refreshed_table(spark, inputs.history, inputs.weather, base)
 
 
+def stream_feature_refresh(spark: SparkSession, root: str, now: str = DEFAULT_NOW, base: str | None = None) -> DataFrame:
+    """Run the snapshot stream to completion with features kept up; return the feature table."""
+    from smogcast.catalog import table_path
+    from smogcast.streaming import feature_refresh as stream
+
+    inputs = fp.canonical_inputs(_src(spark, root), now)
+    # Every batch reads these again, so they are parsed once.
+    inputs = fp.Inputs(durable(inputs.history), durable(inputs.weather), durable(inputs.forecasts), inputs.snapshots, inputs.stations)
+    base = base or scratch_dir(spark, "feature_stream")
+    stream.initialise_features(spark, inputs, base, now)
+    stream.start_feature_stream(spark, table_path(root, "snapshot_log"), inputs, base, now).awaitTermination()
+    return stream.streamed_features(spark, base)
+
+
 # --- reports of what the jobs above leave out ----------------------------------------
 
 def split_omitted_series(spark: SparkSession, root: str) -> DataFrame:

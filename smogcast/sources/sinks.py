@@ -122,6 +122,24 @@ def _read_parts(spark: SparkSession, path: str, parts: dict[str, int], columns:
     return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
 
 
+def _part_exists(spark: SparkSession, path: str, version: int, part: str) -> bool:
+    fs, folder = file_system(spark, f"{version_path(path, version)}/{PART}={part}")
+    return fs.exists(folder)
+
+
+def drop_superseded(spark: SparkSession, path: str, own: list[int]) -> None:
+    """Deletes the versions ``own``, which the caller published, but for parts that the last two versions read."""
+    current = _versions(spark, path)[-2:]
+    used = {(v, p) for version in current for p, v in _manifest(spark, path, version)[0].items()}
+    for version in set(own) - set(current):
+        fs, folder = file_system(spark, version_path(path, version))
+        if not fs.exists(folder):
+            continue
+        for status in fs.listStatus(folder):
+            if (version, status.getPath().getName().removeprefix(f"{PART}=")) not in used and not status.getPath().getName().endswith("_claim"):
+                fs.delete(status.getPath(), True)
+
+
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """A committed version of the table (the latest when ``version`` is None).
 
@@ -151,9 +169,11 @@ def read_features(spark: SparkSession, path: str, version: int, local: DataFrame
     return table.withColumn("feature_source", F.lit(source))
 
 
-def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str]) -> int:
+def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str], replaced: DataFrame | None = None) -> int:
     """Publish ``new_rows``, plus the previous version's rows whose key is not among them, as the next version.
 
+    ``replaced`` names the keys whose earlier rows go, if they aren't just those of the new rows.
+
     Only parts that new rows fall into are written; the others stay where they are.
     Earlier versions stay readable; the table is created when absent.  Reapplying the
     same rows yields the same content.  If another run publishes a version in the
@@ -162,7 +182,8 @@ def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: li
     new_rows = new_rows.drop("origin")
     part = F.date_format(TS, "yyyy-MM") if TS in keys else F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("string")
     placed = new_rows.withColumn(PART, F.coalesce(part, F.lit("none")))
-    touched = [r[PART] for r in placed.select(PART).distinct().collect()]
+    replaced = new_rows.select(*keys) if replaced is None else replaced.select(*keys)
+    touched = [r[PART] for r in replaced.select(F.coalesce(part, F.lit("none")).alias(PART)).distinct().collect()]
     while True:
         prev = latest_version(spark, path)
         version = next(v for v in count((prev or 0) + 1) if create_once(spark, f"{version_path(path, v)}/_claim"))
@@ -171,10 +192,12 @@ def upsert_version(spark: SparkSession, path: str, new_rows: DataFrame, keys: li
         known = set(columns.names)
         columns = T.StructType([*columns, *(f for f in merged.drop(PART).schema if f.name not in known)])
         if shared := {p: v for p, v in parts.items() if p in touched}:
-            old = _read_parts(spark, path, shared, columns).join(new_rows.select(*keys), keys, "left_anti")
+            old = _read_parts(spark, path, shared, columns).join(replaced, keys, "left_anti")
             merged = merged.unionByName(old.withColumn(PART, F.coalesce(part, F.lit("none"))), allowMissingColumns=True)
         dealt = merged.repartition(PART, F.pmod(F.xxhash64(keys[0]), F.lit(TASKS_PER_PART)))
         dealt.sortWithinPartitions(PART, *keys).write.mode("append").partitionBy(PART).parquet(version_path(path, version))
         if latest_version(spark, path) == prev:
-            _commit(spark, path, version, parts | dict.fromkeys(touched, version), columns)
+            written = {p for p in touched if _part_exists(spark, path, version, p)}
+            parts = {p: v for p, v in parts.items() if p not in touched} | dict.fromkeys(written, version)
+            _commit(spark, path, version, parts, columns)
             return version
