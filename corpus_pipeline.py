@@ -1,7 +1,11 @@
 """From raw documents to packed token ids: filter, deduplicate, decontaminate, redact, encode.
 
 Each stage takes the documents that the one before it kept, written as Parquet in the
-shared checkpoint folder, so a lost executor costs at most one stage's tasks.
+shared checkpoint folder, so a lost executor costs at most one stage's tasks.  A stage's
+files are deleted once the next one is written.
+
+Documents without text or words fail the quality rules.  Rows that repeat an id count as
+one document for near duplicates; those without an id are kept.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from smogcast.llm.near_duplicates import keep_one_of_each
 from smogcast.llm.quality_rules import keep_good
 from smogcast.llm.secrets import redact_secrets
 from smogcast.session import scratch_dir
+from smogcast.sources.sinks import file_system
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +65,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a dataset folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = scratch_dir(spark, "corpus")
+    written = None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if written:
+            fs, done = file_system(spark, written)
+            fs.delete(done, True)
+        written = path
     return docs
