@@ -1,37 +1,30 @@
 """Local surrogate explanations of a served linear forecast (LIME-style, quartile discretisation).
 
-For each series, the instance is its latest complete feature row and the
-background is its newest complete rows.  Each feature is cut at the
-background quartiles.  Perturbed samples draw a bin per feature with the
-background bin frequencies and a value inside it (a normal around the bin
-mean with the bin spread, kept within the bin's range), so the draw of
-(sample, feature) depends only on a hash of the seed, series, sample index
-and feature — never on partitioning.  The served model scores every sample
-relationally (a join with its coefficients and a grouped sum).  A sample's
-weight is the exponential kernel of its distance to the instance in the
-binary "same bin as the instance" space, with width 0.75·√d.  A weighted ridge
-(alpha 1) on those indicators is fitted per series, the features with the
-largest absolute weights are kept, and the ridge is refitted on them.
-
-Work grows with series × samples × features: a group handed to pandas is one
-series' fixed number of samples, not its history.
+For each series, the instance is its latest complete feature row and the background is
+its newest complete rows, up to a fixed number.  One task per series gets them and draws
+all samples as one matrix: a bin per feature with the background's frequencies, cut at its
+quartiles, and a value inside it (a normal around the bin's mean with its spread, kept
+within its range).  The draws depend only on the seed and the series.  The served model
+scores the samples.  A sample's weight is the exponential kernel of its distance to the
+instance in the binary "same bin as the instance" space, with width 0.75·√d.  A weighted
+ridge (alpha 1) on those indicators is fitted, the features with the largest absolute
+weights are kept, and the ridge is refitted on them.
 """
 
 from __future__ import annotations
 
-import math
-
+import hashlib
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.constants import KEY, SEED, TS
 from smogcast.ml.registry import LinearModel
-from smogcast.plans.forecast import complete_rows
+from smogcast.plans.forecast import tail_sample
 
 # Grouped functions of this module run in Python workers; ship them by value
 # so executors need not have the package installed.
@@ -47,104 +40,56 @@ OUTPUT_SCHEMA = ("series_id string, timestamp timestamp, horizon_h int, predicti
                  "abs_explanation_score double")
 
 
-def _uniform(*parts) -> F.Column:
-    """A uniform number in [0, 1) from a 64-bit hash of the parts."""
-    h = F.xxhash64(*parts)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+def draw_samples(background: np.ndarray, quartiles: np.ndarray, n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Values and bins of ``n`` samples; the first is the background's first row."""
+    bins = (background > quartiles[:, None]).sum(axis=0)
+    values, drawn = np.empty((n, background.shape[1])), np.empty((n, background.shape[1]), np.int64)
+    for j, (column, own) in enumerate(zip(background.T, bins.T)):
+        kept = np.unique(own)
+        inside = [column[own == b] for b in kept]
+        mean, spread, low, high = (np.array([f(v) for v in inside]) for f in (np.mean, np.std, np.min, np.max))
+        choice = np.minimum(np.searchsorted(np.cumsum([len(v) for v in inside]) / len(column), rng.random(n), side="right"), len(kept) - 1)
+        values[:, j] = np.clip(mean[choice] + spread[choice] * rng.normal(size=n), low[choice], high[choice])
+        drawn[:, j] = kept[choice]
+    values[0], drawn[0] = background[0], bins[0]
+    return values, drawn
+
 
+def weighted_ridge(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Weights, intercept and R² of a ridge with alpha 1."""
+    mean, centre = w @ x / w.sum(), w @ y / w.sum()
+    xc, yc = x - mean, y - centre
+    beta = np.linalg.solve((xc * w[:, None]).T @ xc + np.eye(x.shape[1]), (xc * w[:, None]).T @ yc)
+    total = w @ (yc * yc)
+    return beta, float(centre - mean @ beta), float(1 - w @ (yc - xc @ beta) ** 2 / total) if total > 0 else 1.0
 
-def _bin(value: F.Column, q: F.Column) -> F.Column:
-    return (F.when(value <= q[0], 0).when(value <= q[1], 1).when(value <= q[2], 2).otherwise(3))
+
+def condition(name: str, b: int, q: np.ndarray) -> str:
+    """The bin of a feature in words."""
+    return f"{name} <= {q[0]:.4f}" if b == 0 else f"{name} > {q[2]:.4f}" if b == 3 else f"{q[b - 1]:.4f} < {name} <= {q[b]:.4f}"
 
 
 def explain_local_surrogate(features: DataFrame, model: LinearModel, horizon: int = 24, samples: int = SAMPLES,
                             top: int = TOP_FEATURES, background_rows: int = 1000, seed: int = SEED) -> DataFrame:
     top = max(MIN_FEATURES, min(MAX_FEATURES, top))
     names = list(model.feature_columns)
-    coefs = dict(model.coefficients.get(horizon, []))
+    weights = np.array([dict(model.coefficients.get(horizon, [])).get(name, 0.0) for name in names])
     intercept = float(model.intercepts.get(horizon) or 0.0)
-    spark = features.sparkSession
-    d = len(names)
-
-    complete = complete_rows(features, model).select(KEY, TS, *names)
-    w_new = Window.partitionBy(KEY).orderBy(F.col(TS).desc())
-    ranked = complete.withColumn("_r", F.row_number().over(w_new)).where(F.col("_r") <= background_rows)
-    instance = ranked.where(F.col("_r") == 1).select(KEY, F.col(TS).alias("_its"), *names)
-    bg_long = ranked.select(KEY, *[F.col(c).cast("double") for c in names]).unpivot([KEY], names, "feature", "value")
-    quart = bg_long.groupBy(KEY, "feature").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"), F.count(F.lit(1)).alias("_total"))
-    binned = bg_long.join(quart, [KEY, "feature"]).withColumn("bin", _bin(F.col("value"), F.col("q")))
-    bins = binned.groupBy(KEY, "feature", "bin").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"),
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.first("_total").alias("_total"))
-    wc = Window.partitionBy(KEY, "feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum("n").over(wc)
-    bins = bins.withColumn("_cum_hi", F.when(running >= F.col("_total"), F.lit(2.0)).otherwise(running / F.col("_total"))).withColumn(
-        "_cum_lo", (running - F.col("n")) / F.col("_total"))
-
-    inst_long = instance.select(KEY, "_its", *[F.col(c).cast("double") for c in names]).unpivot([KEY, "_its"], names, "feature", "ivalue")
-    inst_long = inst_long.join(quart.select(KEY, "feature", "q"), [KEY, "feature"]).withColumn("ibin", _bin(F.col("ivalue"), F.col("q")))
-
-    coef_df = spark.createDataFrame([(f, float(coefs.get(f, 0.0))) for f in names], "feature string, weight double")
-    cells = (inst_long.select(KEY, "feature", "ivalue", "ibin")
-             .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))))
-    u = _uniform(F.lit(seed), F.col(KEY), F.col("sample"), F.col("feature"), F.lit("bin"))
-    drawn = cells.withColumn("_u", u).join(bins, [KEY, "feature"]).where(
-        ((F.col("_u") >= F.col("_cum_lo")) & (F.col("_u") < F.col("_cum_hi"))) | (F.col("sample") == 0) & (F.col("bin") == F.col("ibin")))
-    drawn = drawn.where((F.col("sample") > 0) | (F.col("bin") == F.col("ibin")))
-    u1 = _uniform(F.lit(seed), F.col(KEY), F.col("sample"), F.col("feature"), F.lit("z1"))
-    u2 = _uniform(F.lit(seed), F.col(KEY), F.col("sample"), F.col("feature"), F.lit("z2"))
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    value = F.when(F.col("sample") == 0, F.col("ivalue")).otherwise(
-        F.least(F.greatest(F.col("mu") + F.coalesce(F.col("sd"), F.lit(0.0)) * z, F.col("lo")), F.col("hi")))
-    drawn = drawn.select(KEY, "sample", "feature", value.alias("value"), (F.col("bin") == F.col("ibin")).cast("double").alias("same"))
-
-    scored = drawn.join(F.broadcast(coef_df), "feature").groupBy(KEY, "sample").agg(
-        (F.lit(intercept) + F.sum(F.col("weight") * F.col("value"))).alias("y"),
-        F.sum(F.lit(1.0) - F.col("same")).alias("_mismatch"))
-    width = KERNEL_FACTOR * math.sqrt(d)
-    scored = scored.withColumn("kernel", F.sqrt(F.exp(-F.col("_mismatch") / F.lit(width * width))))
-    order = {f: i for i, f in enumerate(names)}
-    idx_df = spark.createDataFrame([(f, i) for f, i in order.items()], "feature string, fidx int")
-    long = drawn.join(F.broadcast(idx_df), "feature").select(KEY, "sample", "fidx", "same").join(scored, [KEY, "sample"])
-    meta = inst_long.select(KEY, "_its", "feature", "ivalue", "q", "ibin")
-    conds = meta.select(KEY, "_its", "feature", F.when(F.col("ibin") == 0, F.format_string("%s <= %.4f", F.col("feature"), F.col("q")[0]))
-                        .when(F.col("ibin") == 1, F.format_string("%.4f < %s <= %.4f", F.col("q")[0], F.col("feature"), F.col("q")[1]))
-                        .when(F.col("ibin") == 2, F.format_string("%.4f < %s <= %.4f", F.col("q")[1], F.col("feature"), F.col("q")[2]))
-                        .otherwise(F.format_string("%s > %.4f", F.col("feature"), F.col("q")[2])).alias("condition"))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        series = pdf[KEY].iloc[0]
-        wide = pdf.pivot_table(index="sample", columns="fidx", values="same", aggfunc="first").reindex(columns=range(d), fill_value=1.0)
-        per = pdf.drop_duplicates("sample").set_index("sample").loc[wide.index]
-        zmat, y, w = wide.to_numpy(float), per["y"].to_numpy(float), per["kernel"].to_numpy(float)
-        pred = float(per.loc[0, "y"]) if 0 in per.index else float("nan")
-
-        def ridge(cols):
-            x = zmat[:, cols]
-            sw = w.sum()
-            xm = (w[:, None] * x).sum(0) / sw
-            ym = (w * y).sum() / sw
-            xc, yc = x - xm, y - ym
-            a = (xc * w[:, None]).T @ xc + np.eye(len(cols))
-            beta = np.linalg.solve(a, (xc * w[:, None]).T @ yc)
-            resid = yc - xc @ beta
-            sst = (w * yc * yc).sum()
-            r2 = 1.0 - (w * resid * resid).sum() / sst if sst > 0 else 1.0
-            return beta, ym - xm @ beta, r2
-
-        beta, _, _ = ridge(list(range(d)))
-        chosen = sorted(range(d), key=lambda i: (-abs(beta[i]), names[i]))[:top]
-        beta2, b0, r2 = ridge(chosen)
-        ordered = sorted(zip(chosen, beta2), key=lambda t: (-abs(t[1]), names[t[0]]))
-        return pd.DataFrame([{"series_id": series, "horizon_h": horizon, "prediction": pred, "surrogate_intercept": float(b0),
-                              "surrogate_r2": float(r2), "rank": k + 1, "feature": names[i],
-                              "explanation_score": float(b), "abs_explanation_score": float(abs(b))}
-                             for k, (i, b) in enumerate(ordered)])
-
-    fitted = long.groupBy(KEY).applyInPandas(fit, "series_id string, horizon_h int, prediction double, surrogate_intercept double, "
-                                                  "surrogate_r2 double, rank int, feature string, explanation_score double, "
-                                                  "abs_explanation_score double")
-    out = fitted.join(conds, [KEY, "feature"], "left")
-    return out.select(KEY, F.col("_its").alias(TS), "horizon_h", "prediction", "surrogate_intercept", "surrogate_r2", "rank",
-                      "feature", "condition", "explanation_score", "abs_explanation_score")
+
+    def explain(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(TS, ascending=False)
+        series, background = rows[KEY].iloc[0], np.stack(rows["x"])
+        quartiles = np.percentile(background, [25, 50, 75], axis=0)
+        rng = np.random.default_rng(int.from_bytes(hashlib.sha256(f"{seed}:{series}".encode()).digest()[:8], "little"))
+        values, bins = draw_samples(background, quartiles, samples, rng)
+        y, same = intercept + values @ weights, (bins == bins[0]).astype(float)
+        kernel = np.exp(-(1 - same).sum(axis=1) / (KERNEL_FACTOR**2 * len(names))) ** 0.5
+        first, _, _ = weighted_ridge(same, y, kernel)
+        chosen = sorted(range(len(names)), key=lambda i: (-abs(first[i]), names[i]))[:top]
+        scores, base, r2 = weighted_ridge(same[:, chosen], y, kernel)
+        ordered = sorted(zip(chosen, scores), key=lambda t: (-abs(t[1]), names[t[0]]))
+        return pd.DataFrame([(series, rows[TS].iloc[0], horizon, y[0], base, r2, k + 1, names[i], condition(names[i], bins[0, i], quartiles[:, i]), b, abs(b))
+                             for k, (i, b) in enumerate(ordered)], columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+    background = tail_sample(features, model, background_rows).select(KEY, TS, F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
+    return background.groupBy(KEY).applyInPandas(explain, OUTPUT_SCHEMA)
