@@ -53,6 +53,11 @@ def _published(df: DataFrame, name: str, out: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _stored(spark: SparkSession, path: str) -> bool:
+    fs, done = sinks.file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(done)
+
+
 def _build(spark: SparkSession, root: str, now: str = DEFAULT_NOW, src: Sources | None = None) -> fp.FeatureBuild:
     return fp.build_feature_table(fp.canonical_inputs(src or _src(spark, root), now), now, materialize=lambda df, _: durable(df))
 
@@ -82,11 +87,19 @@ def unparseable_history_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_air_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The history with payloads upserted (``air_history``); rejected payloads go to ``air_quarantine``."""
+    """Upserts the history export and payloads into ``air_history``; rejected payloads go to ``air_quarantine``.
+
+    The stored table keeps when each row arrived, so hours of earlier runs into the
+    same folder stay unless something later has arrived for them.
+    """
     s = _src(spark, root)
-    out = out or scratch_dir(spark, "tables")
+    out = (out or scratch_dir(spark, "tables")).rstrip("/")
     _published(air_payload_quarantine(spark, root), "air_quarantine", out)
-    return _published(hist.ingest_air_payloads(s.air_payloads, s.air_hourly, s.stations), "air_history", out)
+    rows = hist.ingest_air_payloads(s.air_payloads, s.air_hourly, s.stations, keep_meta=True)
+    if _stored(spark, f"{out}/air_history"):
+        # The result is complete before the files that it reads are replaced.
+        rows = durable(hist.upsert_rows(spark.read.parquet(f"{out}/air_history"), rows))
+    return _published(rows, "air_history", out).drop(*hist.META)
 
 
 def air_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -113,11 +126,21 @@ def ingest_weather_forecasts(spark: SparkSession, root: str, out: str | None = N
 
 
 def ingest_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Accepted polls (``snapshots``); rejected and stale ones go to ``snapshot_quarantine``."""
+    """Appends accepted polls to ``snapshots``, and rejected and stale ones to ``snapshot_quarantine``.
+
+    Polls that an earlier run into the same folder has dealt with are skipped.
+    """
     s = _src(spark, root)
-    out = out or scratch_dir(spark, "tables")
-    _published(snapshot_quarantine(spark, root), "snapshot_quarantine", out)
-    return _published(snap.ingest_snapshots(s.snapshot_log, s.stations), "snapshots", out)
+    out = (out or scratch_dir(spark, "tables")).rstrip("/")
+    accepted, rejected, waiting = f"{out}/snapshots", f"{out}/snapshot_quarantine", s.snapshot_log
+    for path in (accepted, rejected):
+        if _stored(spark, path):
+            waiting = waiting.join(spark.read.parquet(path).select("snapshot_id"), "snapshot_id", "left_anti")
+    judged = durable(snap.judged_snapshots(waiting, s.stations))
+    stale = judged.where("reason is not null").select("snapshot_id", KEY, F.col("ingested_at_utc").alias("ingested_at"), "reason")
+    stale.write.mode("append").parquet(rejected)
+    judged.where("reason is null").drop("reason").write.mode("append").parquet(accepted)
+    return spark.read.parquet(accepted)
 
 
 def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:

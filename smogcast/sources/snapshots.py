@@ -33,14 +33,17 @@ SNAPSHOT_FIELDS = ("data struct<aqi: string, dominentpol: string, time: struct<s
 
 
 def parse_snapshot_payload(snapshot_log: DataFrame, stations: DataFrame) -> DataFrame:
-    """One typed row per accepted snapshot_id.
+    """One typed row per accepted snapshot_id."""
+    return typed_snapshots(parsed_snapshots(snapshot_log).where(F.col("reason").isNull()), stations).drop("reason")
 
-    Acceptance is decided on the parsed VARIANT; the fields of accepted polls
-    are then read in one typed JSON pass, which is much cheaper than a path
-    lookup per field.
+
+def typed_snapshots(parsed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Typed columns of parsed polls, with the payload rule that each one fails as ``reason``.
+
+    Acceptance is decided on the parsed VARIANT; the fields are then read in one
+    typed JSON pass, which is much cheaper than a path lookup per field.
     """
-    accepted = parsed_snapshots(snapshot_log).where(F.col("reason").isNull())
-    fields = accepted.withColumn("_j", F.from_json("body", SNAPSHOT_FIELDS))
+    fields = parsed.withColumn("_j", F.from_json("body", SNAPSHOT_FIELDS))
     with_city = fields.join(stations.select(KEY, F.col("city").alias("_station_city")), KEY, "left")
     d = "_j.data"
     return with_city.select(
@@ -54,6 +57,7 @@ def parse_snapshot_payload(snapshot_log: DataFrame, stations: DataFrame) -> Data
         F.col(f"{d}.time.iso").try_cast("timestamp").alias("source_time_iso"),
         F.col(f"{d}.time.s").alias("source_time_s"),
         F.col(f"{d}.time.tz").alias("source_timezone"),
+        "reason",
     )
 
 
@@ -106,6 +110,15 @@ def ingest_snapshots(snapshot_log: DataFrame, stations: DataFrame,
     return accepted.select(*SNAPSHOT_COLUMNS, F.col("source_time_iso").alias("event_time"))
 
 
+def judged_snapshots(snapshot_log: DataFrame, stations: DataFrame, max_age_hours: float = SNAPSHOT_MAX_AGE_HOURS) -> DataFrame:
+    """Every poll, parsed once: the columns of :func:`ingest_snapshots` and the ``reason`` of those it rejects."""
+    rows = typed_snapshots(parsed_snapshots(snapshot_log), stations)
+    lag = micros_between(F.col("ingested_at_utc"), F.col("source_time_iso"))
+    late = (F.when(F.col("source_time_iso").isNull(), "missing_source_time")
+            .when(lag > F.lit(int(max_age_hours * HOUR_MICROS)), "stale"))
+    return rows.select(*SNAPSHOT_COLUMNS, F.col("source_time_iso").alias("event_time"), F.coalesce("reason", late).alias("reason"))
+
+
 def snapshot_quarantine(snapshot_log: DataFrame, stations: DataFrame,
                         max_age_hours: float = SNAPSHOT_MAX_AGE_HOURS) -> DataFrame:
     """Rejected polls with their reason: the payload rule that failed, or staleness."""

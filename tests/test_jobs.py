@@ -18,29 +18,53 @@ from smogcast.plans import jobs
 UTC = dt.timezone.utc
 
 
+DAY = dt.datetime(2024, 3, 1, tzinfo=UTC)
+
+
+def land(spark, root, name, rows):
+    full = [tuple(r.get(f.name) for f in schemas.SOURCES[name]) for r in rows]
+    spark.createDataFrame(full, schemas.SOURCES[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def poll(number, hour, readings, status="ok"):
+    """A made-up poll of the location at +05:00, an hour after the local ``hour`` that it reports."""
+    iso = f"2024-03-01T{hour:02}:00:00+05:00"
+    data = {"aqi": "9", "dominentpol": "pm25", "city": {"name": "Town"}, "iaqi": {k: {"v": v} for k, v in readings.items()},
+            "time": {"iso": iso, "s": iso[:19].replace("T", " "), "tz": "+05:00"}}
+    return {"snapshot_id": number, "series_id": "a", "ingested_at": DAY + dt.timedelta(hours=hour - 4), "body": json.dumps({"status": status, "data": data})}
+
+
+def land_station_and_history(spark, root, hours, factor):
+    land(spark, root, "stations", [{"series_id": "a", "station_name": "A", "city": "Town", "country_code": "XX", "latitude": 0.0, "longitude": 0.0,
+                                    "utc_offset_min": 300, "tz_label": "+05:00", "commissioned_at": DAY}])
+    land(spark, root, "air_hourly", [{"series_id": "a", "timestamp": f"2024-03-01 {h:02}:00:00", "pm2_5": factor * (h - 5), "pm10": 20.0 * (h - 5),
+                                      "carbon_monoxide": 1.0, "nitrogen_dioxide": 1.0, "sulphur_dioxide": 1.0, "ozone": None if h == 8 else 1.0,
+                                      "loaded_at": DAY + dt.timedelta(days=factor)} for h in hours])
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """Six hours of one location at +05:00, two polls for later hours, and no weather or forecasts."""
     root = str(tmp_path_factory.mktemp("landed"))
-
-    def land(name, rows):
-        names = [r.keys() for r in rows][0]
-        full = [tuple(r.get(f.name) for f in schemas.SOURCES[name]) for r in rows]
-        assert set(names) <= set(schemas.SOURCES[name].fieldNames())
-        spark.createDataFrame(full, schemas.SOURCES[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
-
-    day = dt.datetime(2024, 3, 1, tzinfo=UTC)
-    land("stations", [{"series_id": "a", "station_name": "A", "city": "Town", "country_code": "XX", "latitude": 0.0, "longitude": 0.0,
-                       "utc_offset_min": 300, "tz_label": "+05:00", "commissioned_at": day}])
-    land("air_hourly", [{"series_id": "a", "timestamp": f"2024-03-01 {h:02}:00:00", "pm2_5": 10.0 * (h - 5), "pm10": 20.0 * (h - 5), "carbon_monoxide": 1.0,
-                         "nitrogen_dioxide": 1.0, "sulphur_dioxide": 1.0, "ozone": None if h == 8 else 1.0, "loaded_at": day} for h in range(6, 12)])
-    polls = [(1, "2024-03-01T12:00:00+05:00", {"pm25": {"v": 30}, "t": {"v": 20}, "h": {"v": 50}}), (2, "2024-03-01T13:00:00+05:00", {"pm25": {"v": 6}, "o3": {"v": 1}})]
-    land("snapshot_log", [{"snapshot_id": i, "series_id": "a", "ingested_at": day + dt.timedelta(hours=i + 7), "body": json.dumps(
-        {"status": "ok", "data": {"aqi": "9", "dominentpol": "pm25", "city": {"name": "Town"}, "iaqi": v,
-                                  "time": {"iso": iso, "s": iso[:19].replace("T", " "), "tz": "+05:00"}}})} for i, iso, v in polls])
+    land_station_and_history(spark, root, range(6, 12), 10.0)
+    land(spark, root, "snapshot_log", [poll(1, 12, {"pm25": 30, "t": 20, "h": 50}), poll(2, 13, {"pm25": 6, "o3": 1})])
     return root
 
 
+def test_later_runs_add_to_the_stored_tables(spark, folder, tmp_path):
+    second, out = str(tmp_path / "second"), str(tmp_path / "out")
+    land_station_and_history(spark, second, (11, 12), 11.0)
+    land(spark, second, "snapshot_log", [poll(2, 13, {"pm25": 99}), poll(3, 14, {"pm25": 7}), poll(4, 15, {}, "error")])
+    for root in (folder, second):
+        land(spark, root, "air_payloads", [])
+    for root in (folder, second, second):
+        polls = {r.snapshot_id: r.pm25 for r in jobs.ingest_snapshots(spark, root, out).collect()}
+        hours = sorted(r.pm2_5 for r in jobs.ingest_air_payloads(spark, root, out).collect())
+    assert polls == {1: 30, 2: 6, 3: 7}
+    assert [r.snapshot_id for r in spark.read.parquet(f"{out}/snapshot_quarantine").collect()] == [4]
+    assert hours == [10, 20, 30, 40, 50, 66, 77]
+
+
 def test_a_folder_without_weather_has_empty_tables_for_it(spark, folder):
     source = Sources(spark, folder)
     for name in ("weather_payloads", "forecast_payloads"):
