@@ -37,11 +37,13 @@ def gnu_notices(name: str) -> list[str]:
     family, version = name.split("-")
     number = version.removesuffix(".0")
     kinds = [GNU[family]] + ["Library General"] * (name == "LGPL-2.0")
+    free = f"This {'library' if family == 'LGPL' else 'program'} is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    foundation = "as published by the Free Software Foundation"
     return [notice for kind in kinds for notice in (
         f"This work is licensed under the GNU {kind} Public License, version {number}.",
-        f"This {'library' if family == 'LGPL' else 'program'} is free software: you can redistribute it and/or modify it under the "
-        f"terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {number} of the "
-        "License, or (at your option) any later version.")]
+        f"{free} {kind} Public License {foundation}, either version {number} of the License, or (at your option) any later version.",
+        f"{free} {kind} Public License {foundation}; version {number} of the License.",
+        f"{free} {kind} Public License version {number} {foundation}.")]
 
 
 BSD_2 = (
@@ -116,6 +118,14 @@ TEMPLATES = {
 }
 
 
+def identifier_notices(name: str) -> list[str]:
+    """The one-line tags of source files; GNU licences also say whether later versions apply."""
+    return [f"SPDX-License-Identifier: {name}{more}" for more in (["", "-only", "-or-later"] if name in GNU_VERSIONS else [""])]
+
+
+TEMPLATES |= {name: notices + identifier_notices(name) for name, notices in TEMPLATES.items() if name != "all-rights-reserved"}
+
+
 def creative_commons_words(code: str, version: str) -> str:
     """Pattern of a licence's short or long name and version."""
     titles = {"BY": "attribution", "SA": "share ?alike", "ND": "no ?deriv(?:ative)?s?(?: works)?", "NC": "non ?commercial"}
@@ -163,7 +173,9 @@ class LicenseFinder:
             for notice in notices:
                 words = words_of(notice)
                 self.templates.append((name, Counter(zip(words, words[1:]))))
-        self.distinctive = {name: re.compile(DISTINCTIVE.get(name, "")) for name in templates}
+        # A tag must have the licence's own identifier, and other passages the words that set it apart.
+        self.distinctive = {name: re.compile(rf"\bidentifier {' '.join(words_of(name))}\b|^(?![^|]*\bidentifier ).*?(?:{DISTINCTIVE.get(name, '')})")
+                            for name in templates}
         self.pairs: dict[tuple[str, str], list[int]] = {}
         for rank, (_, counts) in enumerate(self.templates):
             for pair in counts:
@@ -186,22 +198,23 @@ class LicenseFinder:
             name, counts = self.templates[rank]
             for score, start, end in self.passages(words, own, counts, self.distinctive[name]):
                 found.append((-score, -sum(counts.values()), rank, start, end, name))
-        kept: list[tuple[int, int, str, float]] = []
+        kept: list[tuple[int, int, str, float]] = []  # in text order
         for score, _, _, start, end, name in sorted(found):
-            if all(end <= a or b <= start for a, b, _, _ in kept):
-                kept.append((start, end, name, -score))
+            i = bisect_left(kept, (start,))
+            if (i == 0 or kept[i - 1][1] <= start) and (i == len(kept) or end <= kept[i][0]):
+                kept.insert(i, (start, end, name, -score))
         if not kept:
             return []
         # Lower-casing can change a text's length, so offsets come from the text itself.
         at = [m.span() for m in WORD.finditer(text)]
         if len(at) != len(words):
             at = [m.span() for m in WORD.finditer(text.lower())]
-        return [(name, score, at[a][0], at[b - 1][1]) for a, b, name, score in sorted(kept)]
+        return [(name, score, at[a][0], at[b - 1][1]) for a, b, name, score in kept]
 
     def passages(self, words: list[str], own: list[int], counts: Counter, distinctive: re.Pattern) -> list[tuple[float, int, int]]:
         """The most similar passages, which don't overlap, as (similarity, first word, end)."""
         n, t = sum(counts.values()), self.similarity
-        least, most = t / (2 - t) * n, (2 - t) / t * n
+        least, most = t / (2 - t) * n - 1e-9, (2 - t) / t * n + 1e-9
         out: list[tuple[float, int, int]] = []
         for k, start in enumerate(own):
             stop = bisect_left(own, start + most, k)
