@@ -39,6 +39,7 @@ VALUES = BANDS * BAND_ROWS
 STEP = 26
 TOLERANCE = 1e-5
 BLOCK_TEXTS = 512
+BLOCK_SHINGLES = 8_000_000
 TABLE_CELLS = 8_000_000
 
 
@@ -75,7 +76,7 @@ def fingerprint(shingles: np.ndarray) -> bytes:
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, fp, signature) of the documents with words."""
+    """(doc_id, fp, signature, n_shingles) of the documents with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,9 +87,11 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                     own = [sets[i] for i in full]
                     yield pa.RecordBatch.from_arrays([
                         part.column("doc_id").take(pa.array(full)), pa.array(map(fingerprint, own), pa.binary()),
-                        pa.array([row.tobytes() for row in signatures(own)], pa.binary())], ["doc_id", "fp", "signature"])
+                        pa.array([row.tobytes() for row in signatures(own)], pa.binary()), pa.array(map(len, own), pa.int64())],
+                        ["doc_id", "fp", "signature", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fp binary, signature binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, fp binary, signature binary, n_shingles long")
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
@@ -173,9 +176,13 @@ def spanning_forest(n: int, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int
         root = new[root]
 
 
-def in_block_pairs(rows: DataFrame, key: Column, n: Column, size: int = BLOCK_TEXTS) -> DataFrame:
-    """Copies of the rows of each group (of ``n`` rows) for every pair of its blocks that they belong to."""
-    blocks = F.ceil(n / size).cast("int")
+def in_block_pairs(rows: DataFrame, key: Column, n: Column, size: int = BLOCK_TEXTS, shingles: Column | None = None) -> DataFrame:
+    """Copies of the rows of each group (of ``n`` rows) for every pair of its blocks that they belong to.
+
+    Where shingle sets go along, ``shingles`` is how many the group has, and long texts
+    make more blocks.
+    """
+    blocks = F.ceil(n / size if shingles is None else F.greatest(n / size, shingles / BLOCK_SHINGLES)).cast("int")
     numbered = rows.withColumns({"grp": key, "blocks": blocks, "block": F.pmod(F.xxhash64("fp"), blocks).cast("int")})
     return (numbered.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other"))
@@ -232,13 +239,14 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null").select("doc_id", "text")
     sketches = durable(sketch_texts(known))
     texts = durable(sketches.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"),
-                                               F.first("signature").alias("signature")))
+                                               F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     candidates = durable(candidate_components(texts.select("fp", "signature")))
-    sizes = candidates.groupBy("root").agg(F.count("*").alias("n"))
+    members = candidates.withColumnRenamed("node", "fp").join(texts.select("fp", "n_shingles"), "fp")
+    sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
 
     wanted = texts.join(candidates.select(F.col("node").alias("fp")), "fp", "left_semi").select(F.col("first_id").alias("doc_id"))
     shingles = shingle_table(known.join(wanted, "doc_id", "left_semi")).dropDuplicates(["fp"])
-    placed = in_block_pairs(candidates.join(sizes, "root").withColumnRenamed("node", "fp"), F.col("root"), F.col("n"))
+    placed = in_block_pairs(candidates.withColumnRenamed("node", "fp").join(sizes, "root"), F.col("root"), F.col("n"), shingles=F.col("total"))
     compared = durable(compare(placed.join(texts.select("fp", "signature"), "fp").join(shingles, "fp"), exact=True))
 
     roots = components(compared.select(F.col("fp").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "fp")

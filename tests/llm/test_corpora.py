@@ -30,9 +30,10 @@ def shingles(text):
     return frozenset(zip(*(found[i:] for i in range(5)))) if len(found) >= 5 else frozenset([tuple(found)] if found else [])
 
 
-@pytest.mark.parametrize("block", [512, 7])
-def test_similarity_classes_by_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates.in_block_pairs, "__defaults__", (block,))
+@pytest.mark.parametrize("block, block_shingles", [(512, 8_000_000), (7, 8_000_000), (512, 300)])
+def test_similarity_classes_by_brute_force(spark, monkeypatch, block, block_shingles):
+    monkeypatch.setattr(near_duplicates.in_block_pairs, "__defaults__", (block, None))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     rnd = random.Random(4)
     texts = [" ".join(edited(rnd, base, rnd.choice([0, 0, 1, 2, 3]))) for copies, size in ((1, 60), (25, 60), (4, 150), (3, 6))
              for base in [words(rnd, size)] for _ in range(copies)]
