@@ -51,6 +51,20 @@ SNAPSHOT_TO_HISTORY = {
     "o3": "ozone",
 }
 
+# Other names of the columns of history exports, by the column that they stand for.
+EXPORT_ALIASES = {
+    "timestamp": ["time"],
+    "pm2_5": ["pm25"],
+    "carbon_monoxide": ["co"],
+    "nitrogen_dioxide": ["no2"],
+    "sulphur_dioxide": ["so2"],
+    "ozone": ["o3"],
+    "temperature_c": ["temperature_2m"],
+    "humidity_pct": ["relativehumidity_2m"],
+    "wind_speed": ["windspeed_10m", "wind_speed_kph"],
+    "precipitation": ["precipitation_mm"],
+}
+
 # Row offsets of the lag features.
 POLLUTANT_LAGS = [1, 3, 6, 12, 24, 48, 72]
 LAGGED_POLLUTANTS = ["pm2_5", "pm10", "ozone", "nitrogen_dioxide"]

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.catalog import Sources
-from smogcast.constants import ENSEMBLE_MODEL, HORIZONS, KEY, LINEAR_MODEL, TARGETS, TS
+from smogcast.constants import ENSEMBLE_MODEL, HORIZONS, KEY, LINEAR_MODEL, TARGETS, TS, target_name
 from smogcast.functions.calendar import calendar_parts, cyclical_parts
-from smogcast.ml import linear, training
+from smogcast.ml import linear, training, walk_forward
 from smogcast.ml.registry import load_importances, load_linear_model, resolve_model_run as resolve_runs
 from smogcast.ml.registry import select_best_model as rank_runs
-from smogcast.ml.scoring import labelled_scores, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
+from smogcast.ml.scoring import labelled_scores, missing_columns, regression_metrics as metrics_of, score_horizons as score_rows, with_overall
 from smogcast.operators import profile, quality, verification, windows
 from smogcast.operators.align import join_covariates as join_cov, latest_row as latest_of
+from smogcast.operators.outages import live_feed_outages as outages_of
 from smogcast.operators.splits import chronological_split as chrono, validation_split as valsplit
 from smogcast.plans import features as fp
 from smogcast.plans import forecast as fc
@@ -33,9 +34,11 @@ from smogcast.sources import payloads as pl
 from smogcast.sources import sinks
 from smogcast.sources import snapshots as snap
 from smogcast.sources import weather as wx
+from smogcast.sources.exports import import_exports
 
 DEFAULT_NOW = "2025-01-01 00:00:00"
 UPSERT_CUTOFF = "2024-12-01 00:00:00"
+REPLAY_TIMES = ("2024-12-07 00:00:00", "2024-12-14 00:00:00", "2024-12-21 00:00:00", "2024-12-28 00:00:00")
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -125,6 +128,18 @@ def ingest_weather_forecasts(spark: SparkSession, root: str, out: str | None = N
     return _published(wx.ingest_weather_forecasts(s.forecast_payloads, s.stations), "weather_forecasts", out)
 
 
+def import_history_exports(spark: SparkSession, exports: dict[str, str], out: str | None = None) -> DataFrame:
+    """History exports (name: path) in one schema, written as ``imported_history``.
+
+    ``rejected_exports`` lists those that lack a required column, with what they lack.
+    """
+    ensure_utc(spark)
+    out = out or scratch_dir(spark, "tables")
+    accepted, rejected = import_exports(spark, exports)
+    _published(rejected, "rejected_exports", out)
+    return _published(accepted, "imported_history", out)
+
+
 def ingest_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Appends accepted polls to ``snapshots``, and rejected and stale ones to ``snapshot_quarantine``.
 
@@ -393,6 +408,13 @@ def fit_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     return _fit(spark, root, "elastic_net", linear.ENET_GRID)
 
 
+def train_linear_walk_forward(spark: SparkSession, root: str, now: str = DEFAULT_NOW, run_dir: str | None = None) -> DataFrame:
+    """Choose each horizon's linear model by walk-forward validation; the refitted ones join ``registry`` as one run."""
+    b = _build(spark, root, now)
+    base = run_dir or scratch_dir(spark, "linear_runs")
+    return walk_forward.train_walk_forward(chrono(b.table), b.feature_columns, f"{base}/registry", now)
+
+
 # --- registry, scoring and serving ----------------------------------------------------
 
 def resolve_model_run(spark: SparkSession, root: str) -> DataFrame:
@@ -454,6 +476,29 @@ def forecast_latest(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out:
     return _published(fc.forecast_latest(table, _linear_model(spark, root), s.stations, now), "forecasts", out)
 
 
+def replay_forecasts(spark: SparkSession, root: str, times: tuple[str, ...] = REPLAY_TIMES) -> DataFrame:
+    """Forecasts as they would have been at past ``times``, from what had arrived by then, with what followed.
+
+    A time at which the table lacks inputs of the model has no forecasts.
+    """
+    model, stations = _linear_model(spark, root), _src(spark, root).stations
+    items = [F.struct(F.lit(h).alias("horizon_h"), F.col(f"pm2_5_t_plus_{h}h").alias("prediction")) for h in HORIZONS]
+    replays = []
+    for time in times:
+        table = _build(spark, root, time, src=_ArrivedBy(spark, root, time)).table
+        if not missing_columns(table, model):
+            forecast = durable(fc.forecast_latest(table, model, stations, time))
+            replays.append(forecast.select(F.lit(time).cast("timestamp").alias("replay_time"), KEY, F.inline(F.array(*items)),
+                                           "generated_from_timestamp", "age_hours"))
+    labels = [F.struct(F.lit(h).alias("horizon_h"), F.col(target_name(h)).alias("actual")) for h in HORIZONS]
+    followed = forward_mean_targets(spark, root).select(KEY, F.col(TS).alias("generated_from_timestamp"), F.inline(F.array(*labels)))
+    nothing = spark.createDataFrame([], "replay_time timestamp, series_id string, horizon_h int, prediction double, "
+                                        "generated_from_timestamp timestamp, age_hours double")
+    asked = reduce(DataFrame.unionByName, replays, nothing)
+    return asked.join(followed, [KEY, "generated_from_timestamp", "horizon_h"], "left").select(
+        "replay_time", KEY, "horizon_h", "generated_from_timestamp", "age_hours", "prediction", "actual")
+
+
 def daily_forecast_report(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None,
                           features: DataFrame | None = None) -> DataFrame:
     """Daily outlook per location, written as ``forecast_report``; ``features`` may be a published feature table."""
@@ -480,6 +525,12 @@ def snapshot_override_audit(spark: SparkSession, root: str) -> DataFrame:
                                                 _history(spark, root))
 
 
+def live_feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each location's feed froze, for how long, and when it came back."""
+    polls = parse_snapshot_payload(spark, root).select(KEY, "snapshot_id", "ingested_at_utc", "source_time_iso")
+    return outages_of(durable(polls))
+
+
 def backfill_requests(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Date ranges per location whose missing pollutant hours should be fetched again."""
     s = _src(spark, root)

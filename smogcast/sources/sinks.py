@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from smogcast.constants import TS
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# CSV in which any text comes back unchanged: quotes are doubled, and line breaks and outer spaces kept.
+CSV_FORMAT = {"header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"', "multiLine": True, "nullValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_keyed(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
@@ -41,15 +43,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with header-first CSV files; nulls as empty fields, timestamps as yyyy-MM-dd HH:mm:ss (UTC)."""
-    (_csv_ready(df).write.mode("overwrite")
-     .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-     .option("nullValue", "").option("emptyValue", "\"\"")
-     .csv(path))
+    _csv_ready(df).write.mode("overwrite").options(**CSV_FORMAT, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-            .option("nullValue", "").csv(path))
+    return spark.read.schema(schema).options(**CSV_FORMAT).csv(path)
 
 
 # --- versioned feature table ---------------------------------------------------------

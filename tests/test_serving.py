@@ -1,6 +1,7 @@
 """Snapshot times, calendar parts, row offsets, exports and forecasts on a few rows worked out by hand."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from smogcast.functions.calendar import calendar_parts, cyclical_parts
 from smogcast.ml.registry import LinearModel
 from smogcast.operators import windows
 from smogcast.operators.profile import describe_categorical
-from smogcast.plans import forecast
+from smogcast.plans import forecast, jobs
 from smogcast.sources import sinks, snapshots
 
 UTC = dt.timezone.utc
@@ -136,3 +137,22 @@ def test_a_version_published_meanwhile_is_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "latest_version", look)
     assert sinks.upsert_version(spark, path, spark.createDataFrame([("a", 2)], schema), ["series_id"]) == 3
     assert {(r.series_id, r.x) for r in sinks.read_version(spark, path).collect()} == {("a", 2), ("b", 1)}
+
+
+def test_a_replay_sees_only_what_had_arrived(spark, data_dir, tmp_path):
+    root, dry, time = os.path.join(data_dir, "sf0.001"), "2024-12-14 00:00:00", "2024-12-28 00:00:00"
+    arrival = {"air_hourly": "loaded_at", "weather_payloads": "fetched_at", "forecast_payloads": "issued_at", "snapshot_log": "ingested_at"}
+    for name in ("stations", "model_runs", *arrival):
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        if name in arrival:
+            rows = rows.where(f"{arrival[name]} <= '{time}'")
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = {(r.series_id, h): (r.generated_from_timestamp, r[f"pm2_5_t_plus_{h}h"]) for r in jobs.forecast_latest(spark, str(tmp_path), time).collect()
+            for h in (24, 48, 72)}
+    # Up to the first time it never rained, so the table lacked inputs of the model.
+    found = jobs.replay_forecasts(spark, root, (dry, time)).collect()
+    assert found and {r.replay_time.day for r in found} == {28} and {(r.series_id, r.horizon_h): (r.generated_from_timestamp, pytest.approx(r.prediction)) for r in found} == want
+    labels = {(r.series_id, r.timestamp): r for r in jobs.forward_mean_targets(spark, root).collect()}
+    for r in found:
+        followed = labels.get((r.series_id, r.generated_from_timestamp))
+        assert r.actual == (followed and followed[f"target_pm2_5_t_plus_{r.horizon_h}h"])
