@@ -131,3 +131,10 @@ def test_typed_fast_path_equals_exact_path(spark, data_dir):
         fast, exact = fn(table), fn(table, exact=True)
         assert fast.count() == exact.count()
         assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
+
+
+def test_bodies_are_parsed_once(spark):
+    polls, air = spark.createDataFrame([], SNAPSHOT_LOG), spark.createDataFrame([], AIR_PAYLOADS)
+    for rows in (snapshots.ingest_snapshots(polls, _stations(spark)), payloads.flatten_pollutant_payload(air)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert (plan.count("parsejson"), plan.count("from_json")) == (1, 1)

@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,23 @@ def test_rolling_null_inside_window_gives_null(spark):
     assert _col(out, "pm2_5_roll_mean_3h") == [None, None, None, None, 4.0]
 
 
+def test_long_windows_from_short_ones(spark):
+    rnd = random.Random(3)
+    values = [rnd.uniform(0, 300) for _ in range(150)] + [7.3] * 80 + [None] + [rnd.uniform(0, 300) for _ in range(80)]
+    df = _series(spark, values).withColumn("pm10", F.col("pm2_5") * 2)
+    df = df.unionByName(df.limit(60).withColumn("series_id", F.lit("short")))
+    w = windows.series_window()
+    frames = {**windows.rolling_exprs(w), **windows.target_exprs(w)}
+    expected = df.select("series_id", "timestamp", *[e.alias(n) for n, e in frames.items()]).orderBy("series_id", "timestamp").collect()
+    combined = windows.add_rolling(df)
+    got = combined.withColumns(windows.target_exprs_of_means(w)).select(*expected[0].asDict()).orderBy("series_id", "timestamp").collect()
+    for name in frames:
+        assert [r[name] for r in got] == [v if v is None else pytest.approx(v, rel=1e-12, abs=1e-12) for v in (r[name] for r in expected)]
+    # Only the shortest width is added up row by row.
+    plan = combined._jdf.queryExecution().optimizedPlan().toString()
+    assert "-5, currentrow" in plan and "-71, currentrow" not in plan
+
+
 def test_ewm_span_three(spark):
     out = windows.add_ewm(_series(spark, [1, 2, 3, 4]), spans=[3])
     assert _col(out, "pm2_5_ewm_mean_3h") == pytest.approx([1, 1.5, 2.25, 3.125])
