@@ -111,6 +111,23 @@ def test_upsert_keeps_other_rows(spark, tmp_path):
     assert sinks.read_version(spark, path, 1).count() == 2
 
 
+def test_upserts_compute_their_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    path, schema = str(tmp_path / "table"), "series_id string, timestamp timestamp, x int"
+    sinks.upsert_version(spark, path, spark.createDataFrame([("a", at(1), 1), (None, at(1), 1), ("b", at(2), 1)], schema), ["series_id", "timestamp"])
+    changes = spark.createDataFrame([("a", at(1), 2), ("c", at(1), 2)], schema).mapInArrow(count, schema)
+    sinks.upsert_version(spark, path, changes, ["series_id", "timestamp"])
+    assert seen.value == 2
+    found = {(r.series_id, r.x, r.origin) for r in sinks.read_version(spark, path).collect()}
+    assert found == {("a", 2, "new"), ("c", 2, "new"), (None, 1, "kept"), ("b", 1, "kept")}
+
+
 def test_upserts_write_only_the_months_they_touch(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "series_id string, timestamp timestamp, x int"
     march = dt.datetime(2024, 3, 1, tzinfo=UTC)
