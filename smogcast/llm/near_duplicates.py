@@ -182,7 +182,12 @@ def in_block_pairs(rows: DataFrame, key: Column, n: Column, size: int = BLOCK_TE
     Where shingle sets go along, ``shingles`` is how many the group has, and long texts
     make more blocks.
     """
-    blocks = F.ceil(n / size if shingles is None else F.greatest(n / size, shingles / BLOCK_SHINGLES)).cast("int")
+    return pair_blocks(rows, key, n / size if shingles is None else F.greatest(n / size, shingles / BLOCK_SHINGLES))
+
+
+def pair_blocks(rows: DataFrame, key: Column, blocks: Column) -> DataFrame:
+    """Deals the rows of each group to ``blocks`` blocks, rounded up, and copies them for every pair of blocks with theirs."""
+    blocks = F.ceil(blocks).cast("int")
     numbered = rows.withColumns({"grp": key, "blocks": blocks, "block": F.pmod(F.xxhash64("fp"), blocks).cast("int")})
     return (numbered.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("blocks", "other"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.llm.components import components
-from smogcast.llm.near_duplicates import in_block_pairs, spanning_forest
+from smogcast.llm.near_duplicates import BLOCK_TEXTS, pair_blocks, spanning_forest
 from smogcast.llm.vectors import join_counted, matrix, usable
 from smogcast.session import durable
 
@@ -115,6 +115,11 @@ def compare(placed: DataFrame, groups: int, threshold: float) -> DataFrame:
     return placed.groupBy(dealt).applyInArrow(pairs, "fp binary, links long, other binary")
 
 
+def in_block_pairs(rows: DataFrame, key: Column, n: Column, size: int = BLOCK_TEXTS) -> DataFrame:
+    """Copies of the rows of each list (of ``n`` rows) for every pair of its blocks that they belong to."""
+    return pair_blocks(rows, key, n / size)
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of ``vectors`` (vec_id, label, embedding).
 
