@@ -56,10 +56,11 @@ def test_long_windows_from_short_ones(spark):
     combined = windows.add_rolling(df)
     got = combined.withColumns(windows.target_exprs_of_means(w)).select(*expected[0].asDict()).orderBy("series_id", "timestamp").collect()
     for name in frames:
+        if "roll_mean" in name or "target" in name:
+            assert [r[name] for r in got] == [r[name] for r in expected]
         assert [r[name] for r in got] == [v if v is None else pytest.approx(v, rel=1e-12, abs=1e-12) for v in (r[name] for r in expected)]
-    # Only the shortest width is added up row by row.
-    plan = combined._jdf.queryExecution().optimizedPlan().toString()
-    assert "-5, currentrow" in plan and "-71, currentrow" not in plan
+    # Spreads are added up row by row for the shortest width alone.
+    assert combined._jdf.queryExecution().optimizedPlan().toString().count("var_pop(") == 2
 
 
 def test_ewm_span_three(spark):
