@@ -14,6 +14,7 @@ from smogcast.ml.explain import explain_local_surrogate
 from smogcast.ml.mlp import fit_per_series, predict
 from smogcast.ml.registry import LinearModel
 from smogcast.plans import jobs
+from smogcast.session import require_checkpoint_dir
 
 UTC = dt.timezone.utc
 
@@ -128,3 +129,15 @@ def test_surrogate_recovers_a_linear_model(spark):
         assert r.explanation_score == pytest.approx(w * (x[inside, j].mean() - x[~inside, j].mean()), rel=0.1)
     assert found[0].condition.startswith("a > ") and found[2].condition.startswith("c <= ")
     assert explain_local_surrogate(table.repartition(3), model, top=3).orderBy("rank").collect() == found
+
+
+def test_a_published_table_leaves_no_stages_behind(spark, folder, tmp_path):
+    def stages():
+        return {name for name in os.listdir(require_checkpoint_dir(spark)) if name.startswith("feature_stages")}
+
+    before = stages()
+    with jobs._table_to_publish(spark, folder, "2024-03-02 00:00:00") as table:
+        table.write.parquet(str(tmp_path / "features"))
+        assert len(stages() - before) == 1
+    assert stages() == before
+    assert spark.read.parquet(str(tmp_path / "features")).columns == table.columns
