@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def test_features_visit_no_frame_of_rows_anew(spark, hours):
     stations = spark.createDataFrame([("a", 60)], "series_id string, utc_offset_min int")
     plan = derived_features(hours, stations)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"RowFrame, -\d+, currentrow", plan)
+
+
+@pytest.mark.parametrize("rows", [1, 2, 5, 6])
+def test_fewer_rows_than_a_frame(rows):
+    found = neighbours.rolling(pa.array([2.0] * rows), 6, np.arange(rows))
+    assert found["mean"].to_pylist() == [None] * min(rows, 5) + [2.0] * (rows - 5)
